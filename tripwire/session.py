@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,11 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # Only a session without a configured folder (a local run or a test)
+        # gets one of its own; clusters name a shared folder.
+        base = tempfile.mkdtemp(prefix="tripwire-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "tripwire", f"{purpose}-{uuid.uuid4().hex[:12]}")
