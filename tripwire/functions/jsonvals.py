@@ -13,6 +13,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
@@ -45,7 +46,7 @@ def classify_json_text(text):
     return None if isinstance(value, dict) else NOT_OBJECT
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_verdict(texts: pd.Series) -> pd.Series:
     """NULL when the text is a strict JSON object (RFC 8259, no repeated key
     at any level), else ``not_json`` or ``not_object``."""

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _DOTTED = re.compile(r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$")
 
@@ -31,7 +32,7 @@ def _network(text):
     return int(net.network_address), int(net.netmask)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def in_cidr(ips: pd.Series, nets: pd.Series) -> pd.Series:
     """True when ``ip`` (spaces trimmed) is a dotted IPv4 address inside the
     IPv4 network ``net`` (a.b.c.d/n); false for IPv6 or unparsable text;
