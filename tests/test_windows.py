@@ -72,18 +72,24 @@ def _brute_force(rows, length):
     return out
 
 
+@pytest.mark.parametrize("split", [None, "CASE rule_id WHEN 1 THEN 7000 END"])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_scan_matches_brute_force(spark, seed):
+def test_scan_matches_brute_force(spark, seed, split):
     rnd = random.Random(seed)
-    keys = ["hot"] * 30 + ["k1", "k2", "k3", None]
-    rows = [(i, rnd.choice(keys), rnd.randint(0, 50000)) for i in range(3000)]
+    keys = ["hot"] * 30 + ["k1", "k2", "k3", None, "sparse"]
+    rows = []
+    for i in range(3000):
+        key = rnd.choice(keys)
+        span = 2000000 if key in ("sparse", None) else 50000
+        rows.append((i, key, rnd.randint(0, span)))
     df = spark.createDataFrame(
         [(seq, 1, 1, key, t, 7000) for seq, key, t in rows],
         "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, length_ms BIGINT")
     # Small Arrow batches make groups span batches.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     try:
-        got = {r["seq"]: r["opener_seq"] for r in assign_windows(df).collect()}
+        got = {r["seq"]: r["opener_seq"]
+               for r in assign_windows(df, max_length_sql=split).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == _brute_force(rows, 7000)

@@ -99,10 +99,23 @@ def window_rows(matches: DataFrame, rules: Sequence[Rule], checker: ExpressionCh
         order = (seq,)
     else:
         order = ("t", seq)
-    assigned = assign_windows(timed, mode, seq=seq)
+    assigned = assign_windows(timed, mode, seq=seq, max_length_sql=max_length_sql(rules))
     return window_results(assigned, rules, checker, order=order, seq=seq)
 
 
+def max_length_sql(rules: Sequence[Rule]) -> Optional[str]:
+    """SQL giving each match the longest window length among its rule's
+    versions (a gap that long always separates two windows)."""
+    longest = {}
+    for r in rules:
+        if r.windowed:
+            longest[r.rule_id] = max(longest.get(r.rule_id, 0), r.length_ms)
+    if not longest:
+        return None
+    return "CASE rule_id " + " ".join(f"WHEN {k} THEN {v}" for k, v in sorted(longest.items())) + \
+        " END"
+
+
 def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time", *,
              seq: str = "arrival_seq", arrival: str = "recv_ts", as_of: bool = False,
              delay_ms: int = DEFAULT_DELAY_MS, schema: Optional[T.StructType] = None) -> DataFrame:

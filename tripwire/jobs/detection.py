@@ -270,3 +270,8 @@ def multi_rule_pack(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     return engine.evaluate(alerts(spark, base_dir), pack).select(
         "rule_id", "key", "opener_seq", "start_ms", "end_ms", "match_count", "data")
+
+
+def write_time_rejects(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Append windowed matches without an event time to a reject table."""
+    time_rejects(spark, base_dir).write.mode("append").parquet(path)

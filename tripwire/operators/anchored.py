@@ -23,7 +23,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from typing import Optional
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,9 +130,39 @@ def assign_batches(batches, names):
                                          names=rb.schema.names + [f.name for f in ASSIGNED_FIELDS])
 
 
+def gap_segments(matches: DataFrame, max_length_sql: str, *, rule_id: str = "rule_id",
+                 key: str = "key", t: str = "t") -> DataFrame:
+    """Add ``_seg``: the start time of the run of matches a match belongs to,
+    where runs of a (rule, key) are cut at gaps of at least the rule's longest
+    window length.  A match after such a gap always opens a window, so runs
+    are independent and a hot key's runs can be scanned by different tasks.
+
+    Only bucket minima can follow such a gap (two matches in one bucket of
+    that width are closer than it), so boundaries come from a per (rule, key,
+    bucket) min/max table that combines map-side; its per-key size is bounded
+    by the key's time span over the window length, not by its row count.
+    """
+    with_b = (matches.withColumn("_lmax", F.expr(max_length_sql))
+              .withColumn("_b", F.floor(F.col(t) / F.col("_lmax")).cast("bigint")))
+    buckets = with_b.groupBy(rule_id, key, "_b").agg(
+        F.min(t).alias("_bmin"), F.max(t).alias("_bmax"), F.max("_lmax").alias("_lm"))
+    w = Window.partitionBy(rule_id, key).orderBy("_b")
+    prev_b = F.lag("_b").over(w)
+    prev_max = F.lag("_bmax").over(w)
+    boundary = prev_b.isNull() | (prev_b < F.col("_b") - 1) | (F.col("_bmin") - prev_max >= F.col("_lm"))
+    marked = buckets.withColumn("_start", F.when(boundary, F.col("_bmin")))
+    runs = marked.select(
+        F.col(rule_id).alias("_r"), F.col(key).alias("_k"), F.col("_b").alias("_bb"),
+        F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_seg"))
+    cond = ((with_b[rule_id] == runs["_r"]) & with_b[key].eqNullSafe(runs["_k"]) &
+            (with_b["_b"] == runs["_bb"]))
+    return with_b.join(runs, cond, "inner").drop("_r", "_k", "_bb", "_b", "_lmax")
+
+
 def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str = "rule_id",
                    key: str = "key", t: str = "t", seq: str = "seq", length: str = "length_ms",
-                   version: str = "version", wm: str = "wm") -> DataFrame:
+                   version: str = "version", wm: str = "wm",
+                   max_length_sql: Optional[str] = None) -> DataFrame:
     """Assign every match to its anchored window.
 
     ``matches`` holds one row per (rule, alert) match with a non-null time
@@ -139,8 +171,12 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
     ``close_ms`` (``end_ms`` in event-time mode, the firing threshold in
     arrival mode, where ``wm`` holds each match's watermark).
 
-    The shuffle is one hash exchange on (rule_id, key); a window never spans
-    partitions, so the aggregation after it combines per window map-side.
+    The scan's shuffle is one hash exchange on (rule_id, key); a window never
+    spans partitions, so the aggregation after it combines per window
+    map-side.  In event-time mode, ``max_length_sql`` (the longest window
+    length of each row's rule, as SQL) lets a hot key be cut at gaps of at
+    least that length and its runs spread over tasks (see
+    :func:`gap_segments`); results are the same.
     """
     if mode == "event_time":
         prepared = matches.withColumn("_v", F.col(t)).withColumn("_thr", F.col(t) + F.col(length))
@@ -154,7 +190,11 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
         raise ValueError(f"unknown window mode {mode!r}")
     names = {"rule_id": rule_id, "key": key, "v": "_v", "thr": "_thr", "t": t, "length": length,
              "seq": seq, "version": version}
+    spread = [rule_id, key]
+    if mode == "event_time" and max_length_sql is not None:
+        prepared = gap_segments(prepared, max_length_sql, rule_id=rule_id, key=key, t=t)
+        spread.append("_seg")
     out_schema = T.StructType(prepared.schema.fields + ASSIGNED_FIELDS)
-    arranged = prepared.repartition(rule_id, key).sortWithinPartitions(*order)
+    arranged = prepared.repartition(*spread).sortWithinPartitions(*order)
     assigned = arranged.mapInArrow(lambda it: assign_batches(it, names), out_schema)
-    return assigned.drop("_v", "_thr")
+    return assigned.drop("_v", "_thr", "_seg")

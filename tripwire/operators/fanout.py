@@ -72,8 +72,14 @@ def _match_struct_sql(rule: Rule) -> str:
             f"'length_ms', CAST({length} AS BIGINT))")
 
 
+# Up to this many rules the OR of their predicates is applied first: it can
+# reach the Parquet scan.  Beyond it the disjunction is rarely pushable and
+# would only evaluate every predicate twice.
+PREFILTER_MAX_RULES = 16
+
+
 def fanout(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
-           arrival_ms: Optional[str] = None, prefilter: bool = True) -> DataFrame:
+           arrival_ms: Optional[str] = None, prefilter: Optional[bool] = None) -> DataFrame:
     """One row per (alert, rule version) whose predicate is true.
 
     NULL predicates count as false.  Output columns: ``keep`` followed by
@@ -87,15 +93,26 @@ def fanout(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
     for rule in rules:
         pred = predicate_sql(rule, arrival_ms)
         if pred is not None:
-            entries.append((pred, _match_struct_sql(rule)))
+            entries.append((rule, pred))
     if not entries:
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in MATCH_FIELDS]
         return alerts.where(F.lit(False)).select(*keep, *nulls)
     source = alerts
+    if prefilter is None:
+        prefilter = len(entries) <= PREFILTER_MAX_RULES
     if prefilter:
-        source = alerts.where(F.expr(" OR ".join(p for p, _ in entries)))
-    pairs = "explode(array(" + ", ".join(f"CASE WHEN {p} THEN {s} END" for p, s in entries) + "))"
-    return (source.select(*keep, F.expr(pairs).alias("_m"))
+        source = alerts.where(F.expr(" OR ".join(p for _, p in entries)))
+    # Each predicate becomes its own boolean column of one projection, where
+    # Spark evaluates an expression shared by several rules (say, parsing the
+    # same JSON column) once per row; the explode then only reads booleans.
+    needed = sorted({r.key for r, _ in entries} |
+                    {r.time_field for r, _ in entries if r.windowed})
+    carried = [c for c in needed if c not in keep]
+    flags = [F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)]
+    tested = source.select(*keep, *carried, *flags)
+    pairs = "explode(array_compact(array(" + ", ".join(
+        f"CASE WHEN _p{i} THEN {_match_struct_sql(r)} END" for i, (r, _) in enumerate(entries)) + ")))"
+    return (tested.select(*keep, F.expr(pairs).alias("_m"))
             .where(F.col("_m").isNotNull())
             .select(*keep, *[F.col("_m." + f.name).alias(f.name) for f in MATCH_FIELDS]))
 

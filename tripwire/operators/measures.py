@@ -39,11 +39,22 @@ def value_family(dtype: Optional[T.DataType]) -> str:
     return "s"
 
 
-def _case_sql(branches: list) -> str:
-    """CASE _ms WHEN k THEN v ... END (NULL when no branch applies)."""
+def switch_sql(selector: str, branches: list) -> str:
+    """SQL choosing the value whose integer key equals ``selector`` (NULL when
+    none does), as a balanced tree of comparisons: each row pays a number of
+    comparisons logarithmic, not linear, in the number of rules."""
+    branches = sorted(branches, key=lambda kv: kv[0])
     if not branches:
         return "NULL"
-    return "CASE _ms " + " ".join(f"WHEN {k} THEN {v}" for k, v in branches) + " END"
+    if len(branches) <= 4:
+        return "CASE " + " ".join(f"WHEN {selector} = {k} THEN {v}" for k, v in branches) + " END"
+    mid = len(branches) // 2
+    return (f"CASE WHEN {selector} < {branches[mid][0]} THEN {switch_sql(selector, branches[:mid])} "
+            f"ELSE {switch_sql(selector, branches[mid:])} END")
+
+
+def _case_sql(branches: list) -> str:
+    return switch_sql("_ms", branches)
 
 
 def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker,
@@ -60,9 +71,11 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
     checker.prime([m.expr for r in catalog for m in r.measures] +
                   [m.where for r in catalog for m in r.measures])
     if ids:
-        ms_sql = "CASE " + " ".join(
-            f"WHEN rule_id = {rid} AND opener_version = {ver} THEN {i}"
-            for (rid, ver), i in ids.items()) + " END"
+        by_rule = {}
+        for (rid, ver), i in ids.items():
+            by_rule.setdefault(rid, []).append((ver, str(i)))
+        ms_sql = switch_sql("rule_id", [(rid, switch_sql("opener_version", vs))
+                                        for rid, vs in by_rule.items()])
     else:
         ms_sql = "CAST(NULL AS INT)"
     df = assigned.withColumn("_ms", F.expr(ms_sql))
