@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwire import engine
-from tripwire.operators.anchored import assign_windows
+from tripwire.operators.anchored import assign_windows, hot_key_values
 from tripwire.plans.rulelog import Rule
 from tripwire.streaming.incremental import IncrementalDetector
 
@@ -93,3 +93,16 @@ def test_scan_matches_brute_force(spark, seed, split):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == _brute_force(rows, 7000)
+
+
+def test_hot_keys_split_only(spark):
+    rnd = random.Random(7)
+    rows = [(i, "hot" if i % 3 else f"k{i % 7}", rnd.randint(0, 3000000)) for i in range(4000)]
+    df = spark.createDataFrame(
+        [(seq, 1, 1, key, t, 60000) for seq, key, t in rows],
+        "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, length_ms BIGINT")
+    alerts = spark.createDataFrame([(key,) for _, key, _ in rows], "src_ip STRING")
+    hot = hot_key_values(alerts, ["src_ip"], hot_rows=1000)
+    assert [r["_kval"] for r in hot.collect()] == ["hot"]
+    got = assign_windows(df, max_length_sql="60000", hot=hot, key_column_sql="'src_ip'")
+    assert {r["seq"]: r["opener_seq"] for r in got.collect()} == _brute_force(rows, 60000)

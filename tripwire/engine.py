@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.operators.anchored import assign_windows
-from tripwire.operators.fanout import fanout, referenced_columns
-from tripwire.operators.measures import window_results
+from tripwire.operators.anchored import assign_windows, hot_key_values
+from tripwire.operators.fanout import fanout, referenced_columns, sql_string
+from tripwire.operators.measures import switch_sql, window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
 from tripwire.schemas import DEFAULT_DELAY_MS, RESULT_COLUMNS
@@ -91,18 +91,33 @@ def windowed_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "ar
 
 def window_rows(matches: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker, *,
                 seq: str = "arrival_seq", mode: str = "event_time",
-                delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Windows from windowed matches (time not NULL); see :func:`evaluate`."""
+                delay_ms: int = DEFAULT_DELAY_MS, alerts: Optional[DataFrame] = None) -> DataFrame:
+    """Windows from windowed matches (time not NULL); see :func:`evaluate`.
+    With ``alerts``, hot keys are found there and cut at window-length gaps."""
     timed = matches.where(F.col("t").isNotNull())
     if mode == "arrival":
         timed = with_watermark(timed, "t", seq, delay_ms)
         order = (seq,)
     else:
         order = ("t", seq)
-    assigned = assign_windows(timed, mode, seq=seq, max_length_sql=max_length_sql(rules))
+    hot = None
+    if alerts is not None and mode == "event_time":
+        hot = hot_key_values(alerts, [r.key for r in rules if r.windowed])
+    assigned = assign_windows(timed, mode, seq=seq, max_length_sql=max_length_sql(rules),
+                              hot=hot, key_column_sql=key_column_sql(rules))
     return window_results(assigned, rules, checker, order=order, seq=seq)
 
 
+def key_column_sql(rules: Sequence[Rule]) -> Optional[str]:
+    """SQL naming each match's key column (from its rule version)."""
+    by_rule = {}
+    for r in rules:
+        by_rule.setdefault(r.rule_id, []).append((r.version, sql_string(r.key)))
+    if not by_rule:
+        return None
+    return switch_sql("rule_id", [(rid, switch_sql("version", vs)) for rid, vs in by_rule.items()])
+
+
 def max_length_sql(rules: Sequence[Rule]) -> Optional[str]:
     """SQL giving each match the longest window length among its rule's
     versions (a gap that long always separates two windows)."""
@@ -137,7 +152,7 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
     if windowed:
         matches = windowed_matches(alerts, windowed, seq=seq, arrival=arrival, as_of=as_of)
         parts.append(window_rows(matches, windowed, checker, seq=seq,
-                                 mode=mode, delay_ms=delay_ms))
+                                 mode=mode, delay_ms=delay_ms, alerts=alerts))
     if not parts:
         empty = alerts.sparkSession.createDataFrame([], _result_type(mode))
         return empty
