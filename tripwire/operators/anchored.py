@@ -56,20 +56,26 @@ def _same_group(rid: np.ndarray, key: pa.Array) -> np.ndarray:
     return (rid[1:] == rid[:-1]) & same_key
 
 
-def assign_batches(batches, names):
+def assign_batches(batches, names, due_at=False):
     """The scan: append opener, start, end and close to every row.
 
     ``names`` maps roles to column names: rule_id, key, v, thr, t, length,
     seq, version.  Rows must arrive grouped by (rule_id, key) and sorted by
-    ``v`` within a group.
+    ``v`` within a group.  Unless ``due_at`` is False, also append ``_due``:
+    whether the row's window closes at or before ``due_at`` (never when it
+    is None).  Computing it here keeps changing thresholds out of generated
+    code, so repeated runs reuse compiled stages.
     """
     carry = None  # (rule_id, key, opener_seq, opener_version, start, end, close)
     for rb in batches:
         n = rb.num_rows
         if n == 0:
             empty = [pa.array([], pa.int64()) for _ in ASSIGNED_FIELDS]
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + empty,
-                                             names=rb.schema.names + [f.name for f in ASSIGNED_FIELDS])
+            names_out = rb.schema.names + [f.name for f in ASSIGNED_FIELDS]
+            if due_at is not False:
+                empty.append(pa.array([], pa.bool_()))
+                names_out.append("_due")
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + empty, names=names_out)
             continue
         rid = _np(rb.column(names["rule_id"]), np.int64)
         key = rb.column(names["key"])
@@ -126,8 +132,12 @@ def assign_batches(batches, names):
             carry = (int(rid[last]), key[last].as_py(), int(seq[last]), int(ver[last]),
                      int(t[last]), int(t[last] + length[last]), int(thr[last]))
         extra = [pa.array(a, pa.int64()) for a in (opener_seq, opener_ver, start, end, close)]
+        extra_names = [f.name for f in ASSIGNED_FIELDS]
+        if due_at is not False:
+            extra.append(pa.array(close <= due_at if due_at is not None else np.zeros(n, bool)))
+            extra_names.append("_due")
         yield pa.RecordBatch.from_arrays(list(rb.columns) + extra,
-                                         names=rb.schema.names + [f.name for f in ASSIGNED_FIELDS])
+                                         names=rb.schema.names + extra_names)
 
 
 def gap_segments(matches: DataFrame, max_length_sql: str, *, rule_id: str = "rule_id",
@@ -214,7 +224,7 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
                    key: str = "key", t: str = "t", seq: str = "seq", length: str = "length_ms",
                    version: str = "version", wm: str = "wm",
                    max_length_sql: Optional[str] = None, hot: Optional[DataFrame] = None,
-                   key_column_sql: Optional[str] = None) -> DataFrame:
+                   key_column_sql: Optional[str] = None, due_at=False) -> DataFrame:
     """Assign every match to its anchored window.
 
     ``matches`` holds one row per (rule, alert) match with a non-null time
@@ -252,7 +262,8 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
             prepared = split_hot_groups(prepared, hot, key_column_sql, max_length_sql,
                                         rule_id=rule_id, key=key, t=t)
             spread.append("_seg")
-    out_schema = T.StructType(prepared.schema.fields + ASSIGNED_FIELDS)
+    added = ASSIGNED_FIELDS + ([T.StructField("_due", T.BooleanType())] if due_at is not False else [])
+    out_schema = T.StructType(prepared.schema.fields + added)
     arranged = prepared.repartition(*spread).sortWithinPartitions(*order)
-    assigned = arranged.mapInArrow(lambda it: assign_batches(it, names), out_schema)
+    assigned = arranged.mapInArrow(lambda it: assign_batches(it, names, due_at), out_schema)
     return assigned.drop("_v", "_thr", "_seg")
