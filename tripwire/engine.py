@@ -32,7 +32,7 @@ from tripwire.operators.fanout import fanout, referenced_columns, sql_string
 from tripwire.operators.measures import switch_sql, window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
-from tripwire.schemas import DEFAULT_DELAY_MS, RESULT_COLUMNS
+from tripwire.schemas import DEFAULT_DELAY_MS, RESULT_COLUMNS, RESULT_SCHEMA
 
 
 def event_json(alerts: DataFrame, exclude: Sequence[str] = ()) -> Column:
@@ -154,7 +154,7 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
         parts.append(window_rows(matches, windowed, checker, seq=seq,
                                  mode=mode, delay_ms=delay_ms, alerts=alerts))
     if not parts:
-        empty = alerts.sparkSession.createDataFrame([], _result_type(mode))
+        empty = alerts.sparkSession.createDataFrame([], result_type(mode))
         return empty
     if mode == "arrival":
         timed = windowed_matches(alerts, windowed, seq=seq, arrival=arrival, as_of=as_of) \
@@ -183,8 +183,8 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
     return out
 
 
-def _result_type(mode: str) -> T.StructType:
-    from tripwire.schemas import RESULT_SCHEMA
+def result_type(mode: str) -> T.StructType:
+    """Schema of :func:`evaluate`'s result in ``mode``."""
     if mode != "arrival":
         return RESULT_SCHEMA
     return T.StructType(RESULT_SCHEMA.fields + [T.StructField("fire_ms", T.LongType()),
