@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.operators.anchored import assign_windows, hot_key_values
-from tripwire.operators.fanout import fanout, referenced_columns, sql_string
+from tripwire.operators.fanout import fanout, referenced_columns, sql_string, windowed_time
 from tripwire.operators.measures import switch_sql, window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
@@ -157,10 +157,16 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
         empty = alerts.sparkSession.createDataFrame([], result_type(mode))
         return empty
     if mode == "arrival":
-        timed = windowed_matches(alerts, windowed, seq=seq, arrival=arrival, as_of=as_of) \
-            if windowed else None
-        final_wm = (timed.agg(F.max("t")).scalar() - F.lit(delay_ms + 1)) if timed is not None \
-            else F.lit(None).cast("bigint")
+        if windowed:
+            # The highest event time of any windowed match, read per alert
+            # without exploding the matches.
+            frame = alerts.withColumn("_arrival_ms", arrival_millis(alerts, arrival)) if as_of \
+                else alerts
+            top = frame.select(windowed_time(windowed, "_arrival_ms" if as_of else None)
+                               .alias("_t")).agg(F.max("_t")).scalar()
+            final_wm = top - F.lit(delay_ms + 1)
+        else:
+            final_wm = F.lit(None).cast("bigint")
         fixed = []
         for p in parts:
             if "close_ms" in p.columns:

@@ -148,12 +148,13 @@ def rule_state_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
     per_key = windows.groupBy("rule_id", "key").agg(F.sum("match_count").alias("_n"),
                                                    F.count(F.lit(1)).alias("_w"),
                                                    F.max("match_count").alias("_mx"))
-    rank = Window.partitionBy("rule_id").orderBy(F.desc("_n"), F.asc_nulls_last("key"))
-    ranked = per_key.withColumn("_r", F.row_number().over(rank))
-    sizes = ranked.groupBy("rule_id").agg(
+    # Most matches first, then the smallest key text, NULL key last: one
+    # aggregation that combines map-side, however many keys a rule has.
+    order = F.struct((-F.col("_n")).alias("n"), F.col("key").isNull().alias("k0"),
+                     F.col("key").alias("k"))
+    sizes = per_key.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("distinct_keys"), F.sum("_w").alias("windows"),
-        F.max("_mx").alias("max_window_matches"),
-        F.max_by("key", F.when(F.col("_r") == 1, F.lit(1))).alias("top_key"))
+        F.max("_mx").alias("max_window_matches"), F.min_by("key", order).alias("top_key"))
     catalog = rulelog.active(ingested(spark, base_dir)).where(
         F.col("window_minutes").isNotNull()).select("rule_id")
     return (catalog.join(sizes, "rule_id", "left")
