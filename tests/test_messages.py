@@ -67,3 +67,13 @@ def test_every_message_lands_or_is_quarantined(spark, data_dir, folder):
     landed = messages.alert_message_landing(spark, base).count()
     rejected = verdicts.where("NOT accepted").count()
     assert landed + rejected == total
+
+
+def test_stream_quarantine_equals_batch_rejects(spark, data_dir):
+    from tripwire.jobs import streams
+    base = os.path.join(data_dir, "odd")
+    streamed = streams.stream_message_quarantine(spark, base, slices=3)
+    batch = messages.malformed_record_split(spark, base).where("NOT accepted")
+    assert streamed.count() == streamed.select("ingest_seq").distinct().count()
+    assert sorted((r["ingest_seq"], r["reason"]) for r in streamed.collect()) == \
+        sorted((r["ingest_seq"], r["reason"]) for r in batch.collect())
