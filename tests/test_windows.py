@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwire import engine
-from tripwire.operators.anchored import assign_windows, hot_key_values
+from tripwire.operators.anchored import arrival_segments, assign_windows, hot_key_values
 from tripwire.plans.rulelog import Rule
 from tripwire.streaming.incremental import IncrementalDetector
 
@@ -106,3 +106,49 @@ def test_hot_keys_split_only(spark):
     assert [r["_kval"] for r in hot.collect()] == ["hot"]
     got = assign_windows(df, max_length_sql="60000", hot=hot, key_column_sql="'src_ip'")
     assert {r["seq"]: r["opener_seq"] for r in got.collect()} == _brute_force(rows, 60000)
+
+
+def _arrival_model(rows, length, delay=3501):
+    """Reference: arrival order, shared watermark, thresholds per opener."""
+    out, top, open_ = {}, None, {}
+    for seq, key, t in sorted(rows):
+        wm = None if top is None else top - delay
+        w = open_.get(key)
+        if w is not None and wm is not None and wm >= w[1]:
+            w = None
+        if w is None:
+            fire = (t + length) // 1000 * 1000
+            w = (seq, fire if wm is None else max(fire, wm + 1))
+            open_[key] = w
+        out[seq] = w[0]
+        top = t if top is None else max(top, t)
+    return out
+
+
+def test_arrival_hot_split_matches_model(spark):
+    rnd = random.Random(11)
+    rows, t = [], 0
+    for i in range(3000):
+        # Bursts separated by ten-minute pauses, with disorder inside bursts.
+        t += rnd.randint(0, 4000) + (600000 if i % 150 == 0 else 0)
+        key = "hot" if i % 4 else f"k{i % 5}"
+        rows.append((i, key, t - rnd.randint(0, 20000)))
+    top, data = None, []
+    for seq, key, t in rows:
+        wm = None if top is None else top - 3501
+        data.append((seq, 1, 1, key, t, 60000, wm))
+        top = t if top is None else max(top, t)
+    df = spark.createDataFrame(
+        data, "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, length_ms BIGINT, "
+              "wm BIGINT")
+    hot = spark.createDataFrame([("src_ip", "hot")], "_kcol STRING, _kval STRING")
+    want = _arrival_model(rows, 60000)
+    plain = {r["seq"]: r["opener_seq"] for r in assign_windows(df, "arrival").collect()}
+    split = {r["seq"]: r["opener_seq"] for r in assign_windows(
+        df, "arrival", hot=hot, key_column_sql="'src_ip'").collect()}
+    assert plain == want
+    assert split == want
+    staged = df.withColumn("_v", F.col("wm")).withColumn(
+        "_thr", F.greatest(F.floor((F.col("t") + 60000) / 1000) * 1000, F.col("wm") + 1))
+    segments = arrival_segments(staged).where("key = 'hot'").select("_seg").distinct().count()
+    assert segments >= 5

@@ -101,7 +101,7 @@ def window_rows(matches: DataFrame, rules: Sequence[Rule], checker: ExpressionCh
     else:
         order = ("t", seq)
     hot = None
-    if alerts is not None and mode == "event_time":
+    if alerts is not None:
         hot = hot_key_values(alerts, [r.key for r in rules if r.windowed])
     assigned = assign_windows(timed, mode, seq=seq, max_length_sql=max_length_sql(rules),
                               hot=hot, key_column_sql=key_column_sql(rules))

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.operators.watermark import group_prefix_max
+
 # Columns appended to every assigned match.
 ASSIGNED_FIELDS = [
     T.StructField("opener_seq", T.LongType()),
@@ -202,9 +204,30 @@ def hot_key_values(alerts: DataFrame, key_columns, hot_rows: int = HOT_GROUP_ROW
         [(r["_kcol"], r["_kval"]) for r in heavy], "_kcol STRING, _kval STRING")
 
 
+def arrival_segments(matches: DataFrame, *, rule_id: str = "rule_id", key: str = "key",
+                     seq: str = "seq") -> DataFrame:
+    """Add ``_seg`` for arrival mode: the arrival sequence of the last match,
+    at or before each match, that certainly opens a window.
+
+    A match opens a window for sure when its watermark (``_v``) reaches the
+    threshold (``_thr``) of every earlier match of its group: whichever of
+    them opened the window still open, that window has closed.  Both running
+    maxima are computed in blocks of arrival sequence (see
+    :func:`tripwire.operators.watermark.group_prefix_max`), so no task holds
+    a whole group.
+    """
+    groups = [rule_id, key]
+    with_m = group_prefix_max(matches, groups, seq, "_thr", "_mthr")
+    marked = with_m.withColumn(
+        "_bseq", F.when(F.col("_mthr").isNull() | (F.col("_v") >= F.col("_mthr")), F.col(seq)))
+    return group_prefix_max(marked, groups, seq, "_bseq", "_seg", inclusive=True) \
+        .drop("_mthr", "_bseq")
+
+
 def split_hot_groups(matches: DataFrame, hot: DataFrame, key_column_sql: str,
-                     max_length_sql: str, *, rule_id: str = "rule_id", key: str = "key",
-                     t: str = "t") -> DataFrame:
+                     max_length_sql: Optional[str], *, rule_id: str = "rule_id",
+                     key: str = "key", t: str = "t", seq: str = "seq",
+                     mode: str = "event_time") -> DataFrame:
     """Add ``_seg`` for the matches of hot groups (see :func:`gap_segments`),
     NULL for all others.  ``hot`` lists hot key values per key column (see
     :func:`hot_key_values`); ``key_column_sql`` names each match's key column.
@@ -213,8 +236,11 @@ def split_hot_groups(matches: DataFrame, hot: DataFrame, key_column_sql: str,
     with_col = matches.withColumn("_kc", F.expr(key_column_sql))
     cond = (with_col["_kc"] == flags["_kcol"]) & with_col[key].eqNullSafe(flags["_kval"])
     flagged = with_col.join(flags, cond, "left").drop("_kcol", "_kval", "_kc")
-    heavy = gap_segments(flagged.where(F.col("_hot")).drop("_hot"), max_length_sql,
-                         rule_id=rule_id, key=key, t=t)
+    hot_rows = flagged.where(F.col("_hot")).drop("_hot")
+    if mode == "arrival":
+        heavy = arrival_segments(hot_rows, rule_id=rule_id, key=key, seq=seq)
+    else:
+        heavy = gap_segments(hot_rows, max_length_sql, rule_id=rule_id, key=key, t=t)
     light = flagged.where(F.col("_hot").isNull()).drop("_hot") \
         .withColumn("_seg", F.lit(None).cast("bigint"))
     return light.unionByName(heavy)
@@ -262,6 +288,10 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
             prepared = split_hot_groups(prepared, hot, key_column_sql, max_length_sql,
                                         rule_id=rule_id, key=key, t=t)
             spread.append("_seg")
+    elif mode == "arrival" and hot is not None and key_column_sql is not None:
+        prepared = split_hot_groups(prepared, hot, key_column_sql, None, rule_id=rule_id,
+                                    key=key, t=t, seq=seq, mode="arrival")
+        spread.append("_seg")
     added = ASSIGNED_FIELDS + ([T.StructField("_due", T.BooleanType())] if due_at is not False else [])
     out_schema = T.StructType(prepared.schema.fields + added)
     arranged = prepared.repartition(*spread).sortWithinPartitions(*order)
