@@ -15,6 +15,11 @@ CASES = [
     (windows.anchored_window, windows.ANCHORED_WINDOW_SQL),
     (windows.brute_force_burst_count, windows.BRUTE_FORCE_BURST_SQL),
     (windows.port_scan_windows, windows.PORT_SCAN_WINDOWS_SQL),
+    (windows.login_failure_windows, windows.LOGIN_FAILURE_WINDOWS_SQL),
+    (windows.severity_escalation_windows, windows.SEVERITY_ESCALATION_SQL),
+    (windows.exfil_volume_windows, windows.EXFIL_VOLUME_SQL),
+    (windows.dns_tunnel_windows, windows.DNS_TUNNEL_SQL),
+    (windows.denial_ratio_windows, windows.DENIAL_RATIO_SQL),
 ]
 
 

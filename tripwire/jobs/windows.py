@@ -270,3 +270,29 @@ PORT_SCAN_WINDOWS_SQL = anchored_window_sql(
     "rule_name = 'port scan'", "src_ip", 5,
     "count(DISTINCT m.dst_port) AS distinct_ports, min(m.dst_port) AS min_port, "
     "max(m.dst_port) AS max_port")
+
+LOGIN_FAILURE_WINDOWS_SQL = anchored_window_sql(
+    "rule_name = 'login failed'", "user_name", 10,
+    "arg_min(m.src_ip, [m.t, m.seq]) FILTER (WHERE m.src_ip IS NOT NULL) AS first_src, "
+    "arg_max(m.src_ip, [m.t, m.seq]) FILTER (WHERE m.src_ip IS NOT NULL) AS last_src, "
+    "count(DISTINCT m.src_ip) AS distinct_srcs")
+
+SEVERITY_ESCALATION_SQL = """
+SELECT *, last_sev > first_sev AS escalated FROM (""" + anchored_window_sql(
+    "severity BETWEEN 1 AND 5", "src_ip", 30,
+    "arg_min(m.severity, [m.t, m.seq]) AS first_sev, arg_max(m.severity, [m.t, m.seq]) AS last_sev, "
+    "max(m.severity) AS max_sev") + ")"
+
+EXFIL_VOLUME_SQL = anchored_window_sql(
+    "action = 'allow' AND bytes_out > 10000000", "user_name", 60,
+    "CAST(sum(m.bytes_out) AS BIGINT) AS total_bytes, max(m.bytes_out) AS peak_bytes")
+
+DNS_TUNNEL_SQL = anchored_window_sql(
+    "rule_name = 'dns tunnel'", "src_ip", 60,
+    "coalesce(list_sort(list(DISTINCT m.dst_ip) FILTER (WHERE m.dst_ip IS NOT NULL)), []) AS dsts")
+
+DENIAL_RATIO_SQL = """
+SELECT key, opener_seq, start_ms, end_ms, match_count, denied,
+       CASE WHEN judged > 0 THEN denied / judged END AS denial_ratio FROM (""" + anchored_window_sql(
+    "lower(trim(rule_name)) = 'brute force'", "dst_ip", 5,
+    "count(*) FILTER (WHERE m.action = 'deny') AS denied, count(m.action) AS judged") + ")"
