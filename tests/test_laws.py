@@ -51,3 +51,18 @@ def test_rule_log_verdicts(spark, data_dir):
     assert reason_of('"op": "median"') == {"bad_window"}
     assert reason_of('"time_field": "time"') == {"bad_window"}
     assert verdicts.get("") == "not_json"
+
+
+def test_top_windows_equal_a_full_sort(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(rnd.randint(1, 3), i, rnd.randint(1, 40)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "rule_id INT, opener_seq BIGINT, match_count BIGINT")
+    got = {(r["rule_id"], r["rank"]): r["opener_seq"]
+           for r in detection.top_windows(df, k=7, spread=16).collect()}
+    want = {}
+    for rid in (1, 2, 3):
+        ordered = sorted((r for r in rows if r[0] == rid), key=lambda r: (-r[2], r[1]))
+        for rank, r in enumerate(ordered[:7], start=1):
+            want[(rid, rank)] = r[1]
+    assert got == want

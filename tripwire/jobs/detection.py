@@ -276,3 +276,25 @@ def multi_rule_pack(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_time_rejects(spark: SparkSession, base_dir: str, path: str) -> None:
     """Append windowed matches without an event time to a reject table."""
     time_rejects(spark, base_dir).write.mode("append").parquet(path)
+
+
+def top_windows(windows: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
+    """The ``k`` largest windows per rule (most matches, then earliest
+    opener), ranked.  Two phases keep a rule with millions of windows from
+    being sorted in one task: a top-k within ``spread`` sub-groups of each
+    rule, then a top-k over those few candidates."""
+    order = [F.desc("match_count"), F.asc("opener_seq")]
+    salted = windows.withColumn("_part", F.pmod(F.xxhash64("opener_seq"), F.lit(spread)))
+    local = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("rule_id", "_part").orderBy(*order))).where(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(
+        Window.partitionBy("rule_id").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).drop("_part", "_r")
+
+
+def window_burst_rank(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per active windowed rule, its ten largest windows: where to look first."""
+    windowed = [r for r in active_rules(spark, base_dir) if r.windowed]
+    windows = engine.evaluate(alerts(spark, base_dir), windowed)
+    return top_windows(windows, k).select("rule_id", "rank", "key", "opener_seq", "start_ms",
+                                          "end_ms", "match_count", "data")
