@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.operators.anchored import assign_windows, hot_key_values
-from tripwire.operators.fanout import fanout, referenced_columns, sql_string, windowed_time
+from tripwire.operators.fanout import fanout, referenced_columns, sql_string, with_windowed_time
 from tripwire.operators.measures import switch_sql, window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
@@ -162,8 +162,8 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
             # without exploding the matches.
             frame = alerts.withColumn("_arrival_ms", arrival_millis(alerts, arrival)) if as_of \
                 else alerts
-            top = frame.select(windowed_time(windowed, "_arrival_ms" if as_of else None)
-                               .alias("_t")).agg(F.max("_t")).scalar()
+            top = with_windowed_time(frame, windowed, [], arrival_ms="_arrival_ms" if as_of else None) \
+                .agg(F.max("_t")).scalar()
             final_wm = top - F.lit(delay_ms + 1)
         else:
             final_wm = F.lit(None).cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripwire import engine
 from tripwire.jobs.common import active_rules, alerts, ingested, versioned_rules
 from tripwire.operators.anchored import assign_windows
-from tripwire.operators.fanout import fanout, windowed_time
+from tripwire.operators.fanout import fanout, with_windowed_time
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans import rulelog
 from tripwire.schemas import DEFAULT_DELAY_MS
@@ -66,9 +66,8 @@ def bounded_watermark(spark: SparkSession, base_dir: str,
                       delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """The shared watermark each alert with a timed windowed match sees."""
     rules = active_rules(spark, base_dir)
-    timed = (alerts(spark, base_dir)
-             .select("arrival_seq", windowed_time(rules).alias("_t"))
-             .where(F.col("_t").isNotNull()))
+    timed = with_windowed_time(alerts(spark, base_dir), rules, ["arrival_seq"]) \
+        .where(F.col("_t").isNotNull())
     return with_watermark(timed, "_t", "arrival_seq", delay_ms, out="watermark_ms") \
         .select("arrival_seq", "watermark_ms")
 

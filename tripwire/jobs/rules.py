@@ -8,7 +8,7 @@ from tripwire.jobs.common import ingested
 from tripwire.plans import rulelog
 from tripwire.sources.tables import read_rule_log
 
-RULE_SET_COLUMNS = ["rule_id", "version", "key", "filter", "window_minutes", "time_field"]
+RULE_SET_COLUMNS = rulelog.DECODED_COLUMNS
 
 # 2025-03-10 00:00 UTC, the default instant for rules_as_of.
 DEFAULT_AS_OF_MS = 1741564800000

@@ -128,16 +128,25 @@ def referenced_columns(texts: Sequence[Optional[str]], columns: Sequence[str]) -
     return out
 
 
-def windowed_time(rules: Sequence[Rule], arrival_ms: Optional[str] = None) -> Column:
-    """Per alert: the highest event time among its windowed matches (NULL
-    when none), computed without exploding the matches."""
-    terms = []
+def with_windowed_time(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
+                       out: str = "_t", arrival_ms: Optional[str] = None) -> DataFrame:
+    """Per alert: ``out`` = the highest event time among its windowed matches
+    (NULL when none), computed without exploding the matches.  As in
+    :func:`fanout`, each predicate is first a boolean column of one
+    projection, so expressions shared by rules are evaluated once per row."""
+    entries = []
     for rule in rules:
-        if not rule.windowed:
-            continue
-        pred = predicate_sql(rule, arrival_ms)
-        if pred is not None:
-            terms.append(f"CASE WHEN {pred} THEN CAST({quote_name(rule.time_field)} AS BIGINT) END")
-    if not terms:
-        return F.lit(None).cast("bigint")
-    return F.expr(terms[0] if len(terms) == 1 else "greatest(" + ", ".join(terms) + ")")
+        if rule.windowed:
+            pred = predicate_sql(rule, arrival_ms)
+            if pred is not None:
+                entries.append((rule, pred))
+    keep = list(keep)
+    if not entries:
+        return alerts.select(*keep, F.lit(None).cast("bigint").alias(out))
+    times = sorted({r.time_field for r, _ in entries} - set(keep))
+    flags = alerts.select(*keep, *times,
+                          *[F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)])
+    terms = [f"CASE WHEN _p{i} THEN CAST({quote_name(r.time_field)} AS BIGINT) END"
+             for i, (r, _) in enumerate(entries)]
+    top = terms[0] if len(terms) == 1 else "greatest(" + ", ".join(terms) + ")"
+    return flags.select(*keep, F.expr(top).alias(out))
