@@ -16,9 +16,19 @@ def ingested(spark: SparkSession, base_dir: str) -> DataFrame:
     small and validation analyzes every expression on the driver)."""
     network.register(spark)
     key = (id(spark), table_path(base_dir, "rule_log"))
-    if key not in _INGESTED:
-        _INGESTED[key] = rulelog.ingest(read_rule_log(spark, base_dir)).cache()
-    return _INGESTED[key]
+    cached = _INGESTED.get(key)
+    if cached is None or cached.sparkSession is not spark:
+        cached = rulelog.ingest(read_rule_log(spark, base_dir)).cache()
+        _INGESTED[key] = cached
+    return cached
+
+
+def forget_rule_log(spark: SparkSession, base_dir: str) -> None:
+    """Drop the cached validation of a rule log, so the next call re-reads it
+    (for a log that is appended while the session runs)."""
+    cached = _INGESTED.pop((id(spark), table_path(base_dir, "rule_log")), None)
+    if cached is not None and cached.sparkSession is spark:
+        cached.unpersist()
 
 
 def active_rules(spark: SparkSession, base_dir: str) -> list:
