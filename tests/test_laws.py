@@ -66,3 +66,16 @@ def test_top_windows_equal_a_full_sort(spark):
         for rank, r in enumerate(ordered[:7], start=1):
             want[(rid, rank)] = r[1]
     assert got == want
+
+
+def test_hot_key_runs_add_up(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    report = detection.hot_key_runs(spark, base, min_matches=1)
+    windowed = [r for r in active_rules(spark, base) if r.windowed]
+    timed = fanout(alerts(spark, base), windowed, keep=["arrival_seq"]).where(F.col("t").isNotNull())
+    totals = report.agg(F.sum("matches"), F.min("runs"), F.max("largest_run")).first()
+    assert totals[0] == timed.count()
+    assert totals[1] >= 1
+    windows = detection.window_membership(spark, base).select("rule_id", "opener_seq").distinct()
+    # A run holds at least one window, so runs never outnumber windows.
+    assert report.agg(F.sum("runs")).first()[0] <= windows.count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwire import engine
 from tripwire.jobs.common import active_rules, alerts, ingested, versioned_rules
-from tripwire.operators.anchored import assign_windows
+from tripwire.operators.anchored import assign_windows, gap_segments
 from tripwire.operators.fanout import fanout, with_windowed_time
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans import rulelog
@@ -297,3 +297,19 @@ def window_burst_rank(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     windows = engine.evaluate(alerts(spark, base_dir), windowed)
     return top_windows(windows, k).select("rule_id", "rank", "key", "opener_seq", "start_ms",
                                           "end_ms", "match_count", "data")
+
+
+def hot_key_runs(spark: SparkSession, base_dir: str, min_matches: int = 100) -> DataFrame:
+    """Per active windowed rule and key with at least ``min_matches``
+    matches: how many independent runs (cut at gaps of at least the window
+    length) its matches form, and the largest run.  A run is scanned by one
+    task, so the largest run bounds how far a hot key's window scan can be
+    spread over the cluster."""
+    rules = [r for r in active_rules(spark, base_dir) if r.windowed]
+    matches = engine.windowed_matches(alerts(spark, base_dir), rules).where(F.col("t").isNotNull())
+    runs = gap_segments(matches, engine.max_length_sql(rules))
+    per_run = runs.groupBy("rule_id", "key", "_seg").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_run.groupBy("rule_id", "key")
+            .agg(F.sum("_n").alias("matches"), F.count(F.lit(1)).alias("runs"),
+                 F.max("_n").alias("largest_run"))
+            .where(F.col("matches") >= min_matches))
