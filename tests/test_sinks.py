@@ -44,3 +44,13 @@ def test_publish_round_trip(spark, data_dir, tmp_path):
             for p in published} == {(a, b, c, d, canonical(json.loads(e)))
                                     for a, b, c, d, e in expected}
     assert all(set(p) == {"ruleId", "key", "startTime", "endTime", "data"} for p in published)
+
+
+def test_live_job_publishes_wire_format(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    topic = str(tmp_path / "topic")
+    results = streams.alert_rule_stream(spark, base, slices=2, sink_format="text", sink_path=topic)
+    published = [json.loads(r["value"]) for r in spark.read.text(topic).collect()]
+    assert len(published) == results.count()
+    assert {(p["ruleId"], p["startTime"]) for p in published} == \
+        {(r["rule_id"], r["start_ms"]) for r in results.collect()}
