@@ -152,3 +152,11 @@ def test_arrival_hot_split_matches_model(spark):
         "_thr", F.greatest(F.floor((F.col("t") + 60000) / 1000) * 1000, F.col("wm") + 1))
     segments = arrival_segments(staged).where("key = 'hot'").select("_seg").distinct().count()
     assert segments >= 5
+
+
+def test_rule_failing_at_run_time_is_skipped(spark):
+    frame = _alerts(spark).withColumn("note", F.lit("not a number"))
+    # A made-up rule that passes analysis but raises under ANSI mode.
+    broken = Rule(2, 1, "key", "CAST(note AS INT) > 3")
+    res = engine.evaluate(frame, [COUNT_ALL, broken])
+    assert {r["rule_id"] for r in res.collect()} == {1}

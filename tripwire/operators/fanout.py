@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.plans.rulelog import Rule
+from tripwire.sources.tables import spread
 
 MATCH_FIELDS = [
     T.StructField("rule_id", T.IntegerType()),
@@ -109,7 +110,7 @@ def fanout(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
                     {r.time_field for r, _ in entries if r.windowed})
     carried = [c for c in needed if c not in keep]
     flags = [F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)]
-    tested = source.select(*keep, *carried, *flags)
+    tested = spread(source).select(*keep, *carried, *flags)
     pairs = "explode(array_compact(array(" + ", ".join(
         f"CASE WHEN _p{i} THEN {_match_struct_sql(r)} END" for i, (r, _) in enumerate(entries)) + ")))"
     return (tested.select(*keep, F.expr(pairs).alias("_m"))
@@ -144,7 +145,7 @@ def with_windowed_time(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[
     if not entries:
         return alerts.select(*keep, F.lit(None).cast("bigint").alias(out))
     times = sorted({r.time_field for r, _ in entries} - set(keep))
-    flags = alerts.select(*keep, *times,
+    flags = spread(alerts).select(*keep, *times,
                           *[F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)])
     terms = [f"CASE WHEN _p{i} THEN CAST({quote_name(r.time_field)} AS BIGINT) END"
              for i, (r, _) in enumerate(entries)]

@@ -19,8 +19,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
-    cores (a small file with one row group) over all of them.  Large inputs
-    already split into many partitions and are left as they are."""
+    cores (a small file with one row group) over all of them, before
+    CPU-heavy per-row work.  Large inputs already split into many partitions
+    and are left as they are.  Streaming inputs are left as they are."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -28,12 +31,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(spark.read.schema(ALERT_LOG_SCHEMA).parquet(table_path(base_dir, "alert_log")))
+    return spark.read.schema(ALERT_LOG_SCHEMA).parquet(table_path(base_dir, "alert_log"))
 
 
 def read_alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(spark.read.schema(ALERT_MESSAGES_SCHEMA).parquet(
-        table_path(base_dir, "alert_messages")))
+    return spark.read.schema(ALERT_MESSAGES_SCHEMA).parquet(table_path(base_dir, "alert_messages"))
 
 
 def read_rule_log(spark: SparkSession, base_dir: str) -> DataFrame:
