@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.texts import Memo, slices, strings
+from tripwire.llm.texts import Memo, slices, small_batches, strings
 
 #: A word is one of CODE * CODE hashes, predicted as its first and second half.
 CODE = 64
@@ -126,6 +126,7 @@ def fit(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
     net = fresh()
     names = list(net)
     spark = docs.sparkSession
+    small_batches(spark)
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(net)
 
@@ -162,6 +163,7 @@ def fit(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
 def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
     """doc_id, n_words, log_prob (sum over all words) and per_word of every row.
     A text without words, or null, has log_prob 0 and a null per_word."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
-from tripwire.llm.texts import Memo, slices, staged, strings
+from tripwire.llm.texts import Memo, slices, small_batches, staged, strings
 
 WORDS, SIMILARITY = 5, 0.8
 
@@ -152,6 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes then with the next ones, twice as many each time, until every pair
     in it is either compared or in one class.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = staged(rows.mapInArrow(_signatures(words), "id long, whole long, bands array<long>"), "signatures")
     first = signed.groupBy("whole").agg(F.min("id").alias("node"))

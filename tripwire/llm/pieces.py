@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripwire.llm.texts import Memo, slices, staged, strings
+from tripwire.llm.texts import Memo, slices, small_batches, staged, strings
 
 CHUNK = 1 << 15
 
@@ -176,6 +176,7 @@ def encode(docs: DataFrame, vocabulary: dict, chunk: int = CHUNK) -> DataFrame:
     """(doc_id, ids) of every row; repeated rows are encoded each.  Empty and
     null texts have no ids.  ``vocabulary`` comes from ``read_vocabulary``."""
     spark = docs.sparkSession
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm.texts import Memo
+from tripwire.llm.texts import Memo, small_batches
 from tripwire.llm.training import labelled_sample, train_once
 
 BUCKETS, DIM, GRAMS = 1 << 16, 8, (1, 2, 3, 4)
@@ -99,7 +99,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
 def score(text: Column, model: dict[str, np.ndarray], make_scorer=scorer) -> Column:
     """The score of every whole text, and of nothing else.  A null text counts
     as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

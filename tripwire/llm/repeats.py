@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.neardup import mixed
-from tripwire.llm.texts import slices, staged
+from tripwire.llm.texts import slices, small_batches, staged
 
 #: Bytes of the strings whose least hash deals out a window.
 SEED = 24
@@ -30,7 +30,7 @@ SEED = 24
 PIECE_WINDOWS = 4096
 
 #: Bytes of text in a shard, pieces of one hash in a shard, rows in a merge.
-SHARD_BYTES, SHARD_PIECES, MERGE_ROWS = 1 << 19, 2000, 500_000
+SHARD_BYTES, SHARD_PIECES, MERGE_ROWS = 1 << 20, 5000, 200_000
 
 
 def suffix_array(text: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -194,7 +194,14 @@ def _shard(length: int):
     fingerprints, and the first windows of spread pieces, with theirs."""
 
     def run(table: pa.Table) -> pa.Table:
-        pieces = table.column("piece").to_pylist()
+        # Equal pieces meet here as a whole: the first stands for all of them.
+        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        first = {}
+        every = table.column("piece").to_pylist()
+        stands = np.array([first.setdefault(p, i) for i, p in enumerate(every)], np.int64)
+        copies = table.filter(pa.array(stands != np.arange(len(stands))))
+        table = table.take(pa.array(np.unique(stands)))
+        pieces = list(first)
         text = np.frombuffer(b"".join(pieces), np.uint8)
         starts = np.cumsum([0, *map(len, pieces)])
         order = suffix_array(text, starts[:-1])
@@ -215,6 +222,13 @@ def _shard(length: int):
         spread = table.column("spread").to_numpy()[piece[at]] & ~later
         one, two = _fingerprints(text, at[spread], length)
         d, s, w = stretches(doc[later], start[later])
+        # A piece that repeats a row of the same place is no copy of it.
+        again = stands[stands != np.arange(len(stands))]
+        placed = np.searchsorted(np.unique(stands), again)
+        other = (copies.column("doc_id").to_numpy() != docs[placed]) | (copies.column("start").to_numpy() != offsets[placed])
+        copies, sizes = copies.filter(pa.array(other)), np.diff(starts)[placed][other]
+        d, s = np.concatenate([d, copies.column("doc_id").to_numpy()]), np.concatenate([s, copies.column("start").to_numpy()])
+        w = np.concatenate([w, sizes - length + 1])
         none = pa.nulls(len(d), pa.int64())
         cat = lambda a, b, t: pa.chunked_array([pa.array(a, t), pa.array(b, t)])
         return pa.table({
@@ -283,6 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     texts count as empty.  Rows that repeat an id and a text are one document and
     get one result each.  Ids are whole numbers and not null.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     runs = rows.mapInArrow(_runs(length), "doc_id long, start int, windows int, seed long")
     marks = rows.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.texts import slices, strings
+from tripwire.llm.texts import slices, small_batches, strings
 
 #: Version of the rules below; raise it with every change to them.
 RULES = 1
@@ -75,6 +75,7 @@ def scan(docs: DataFrame, ledger_path: str, id_col: str = "doc_id", text_col: st
     Null texts count as empty.  A run that is repeated scans nothing anew.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     path = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
     known = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
     read = lambda: spark.read.schema(FOUND).parquet(ledger_path)

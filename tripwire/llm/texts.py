@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripwire.session import working_dir
 
@@ -19,6 +19,12 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few MB, however long the texts are,
+    so that a worker's memory does not depend on them."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+
+
 class Memo(dict):
     """Values of a function by argument, computed once; emptied when it holds
     ``limit`` entries, so its memory is bounded and its answers never change."""
