@@ -30,7 +30,8 @@ def texts():
     near = base[0].replace(base[0].split()[40], "other", 1)
     shared = invented(99, 40)
     return [*base, base[3], base[3], near, None, "", "", " ", "é漢▁\n\tx", "two words", "a" * 700, "a" * 650,
-            f"{invented(50)} {shared} {invented(51)}", f"{invented(52)} {shared} {invented(53)}", "ab " * 200]
+            f"{invented(50)} {shared} {invented(51)}", f"{invented(52)} {shared} {invented(53)}", "ab " * 200,
+            "c" * 110, "xyz" * 40 + "end"]
 
 
 def collected(df, key="doc_id"):

@@ -43,6 +43,8 @@ def suffix_array(text: np.ndarray, heads: np.ndarray) -> np.ndarray:
     compared each time.
     """
     n, pieces = len(text), len(heads)
+    if not n:
+        return np.zeros(0, np.int64)
     ends = np.concatenate([heads[1:], [n]])
     piece = np.repeat(np.arange(pieces), ends - heads)
     left = ends[piece] - np.arange(n)
@@ -102,22 +104,22 @@ def common_prefixes(text: np.ndarray, heads: np.ndarray, order: np.ndarray) -> n
     return shared[order]
 
 
-def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``length`` bytes, the least hash of the SEED-byte
-    strings inside it."""
+def _least_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all SEED-byte strings, and for every window of ``length``
+    bytes the least hash inside it."""
     base = 0x9E3779B97F4A7C15
     times = lambda p: np.uint64(pow(base, p, 2**64))
     h = data.astype(np.uint64) + np.uint64(1)
     for size in (1, 2, 4):
         h = h[:-size] * times(size) + h[size:]
     h = h[:-16] * times(16) + h[8:-8] * times(8) + h[16:]
-    h = mixed(h, 4)
+    least = h = mixed(h, 4)
     width, have = length - SEED + 1, 1
     while have < width:
         step = min(have, width - have)
-        h = np.minimum(h[:-step], h[step:])
+        least = np.minimum(least[:-step], least[step:])
         have += step
-    return h
+    return h, least
 
 
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +129,8 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(length: int):
-    """Windows that share their least hash, as (doc_id, start, windows, seed)."""
+    """Windows that share their least hash, as (doc_id, start, windows, seed,
+    twice).  Only where the hash occurs twice can two of them be equal."""
 
     def run(batches):
         for batch in batches:
@@ -141,7 +144,7 @@ def _runs(length: int):
                 data, starts = _joined(part)
                 if len(data) < length:
                     continue
-                least = _least_hashes(data, length)
+                hashes, least = _least_hashes(data, length)
                 place = np.arange(len(least))
                 doc = np.searchsorted(starts, place, side="right") - 1
                 whole = place + length <= starts[doc + 1]
@@ -149,11 +152,17 @@ def _runs(length: int):
                 # Long runs, as of one character, are cut into pieces of bounded length.
                 head |= whole & (place % PIECE_WINDOWS == 0)
                 at = np.flatnonzero(head)
-                count = np.add.reduceat(whole.astype(np.int64), at) if len(at) else at
+                if not len(at):
+                    continue
+                count = np.add.reduceat(whole.astype(np.int64), at)
+                inside = count + length - SEED
+                upto = np.cumsum(inside) - inside
+                hits = hashes[np.arange(inside.sum()) + np.repeat(at - upto, inside)] == np.repeat(least[at], inside)
+                twice = np.add.reduceat(hits.astype(np.int32), upto) > 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(doc[at])), pa.array((at - starts[doc[at]]).astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array(least[at].view(np.int64))],
-                    names=["doc_id", "start", "windows", "seed"])
+                     pa.array(count.astype(np.int32)), pa.array(least[at].view(np.int64)), pa.array(twice)],
+                    names=["doc_id", "start", "windows", "seed", "twice"])
 
     return run
 
@@ -168,10 +177,13 @@ def _pieces(length: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([i for i, _, _ in rows], pa.int64())),
                  pa.array([r["start"] for _, r, _ in rows], pa.int32()),
+                 pa.array([r["windows"] for _, r, _ in rows], pa.int32()),
                  pa.array([r["shard"] for _, r, _ in rows], pa.int64()),
+                 pa.array([r["seed"] for _, r, _ in rows], pa.int64()),
+                 pa.array([r["twice"] for _, r, _ in rows], pa.bool_()),
                  pa.array([r["spread"] for _, r, _ in rows], pa.bool_()),
                  pa.array([p for _, _, p in rows], pa.binary())],
-                names=["doc_id", "start", "shard", "spread", "piece"])
+                names=["doc_id", "start", "windows", "shard", "seed", "twice", "spread", "piece"])
 
     return run
 
@@ -199,9 +211,17 @@ def _shard(length: int):
         first = {}
         every = table.column("piece").to_pylist()
         stands = np.array([first.setdefault(p, i) for i, p in enumerate(every)], np.int64)
-        copies = table.filter(pa.array(stands != np.arange(len(stands))))
-        table = table.take(pa.array(np.unique(stands)))
-        pieces = list(first)
+        lone = stands == np.arange(len(stands))
+        doc, start, windows = (table.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
+        # One that repeats a row of the same place is no copy of it.
+        copy = ~lone & ((doc != doc[stands]) | (start != start[stands]))
+        copies = doc[copy], start[copy], windows[copy]
+        # A piece can share windows with others of its seed only, or with itself.
+        table = table.filter(pa.array(lone))
+        _, seed, held = np.unique(table.column("seed").to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array((held[seed] > 1) | table.column("twice").to_numpy()
+                                      | table.column("spread").to_numpy()))
+        pieces = table.column("piece").to_pylist()
         text = np.frombuffer(b"".join(pieces), np.uint8)
         starts = np.cumsum([0, *map(len, pieces)])
         order = suffix_array(text, starts[:-1])
@@ -222,13 +242,7 @@ def _shard(length: int):
         spread = table.column("spread").to_numpy()[piece[at]] & ~later
         one, two = _fingerprints(text, at[spread], length)
         d, s, w = stretches(doc[later], start[later])
-        # A piece that repeats a row of the same place is no copy of it.
-        again = stands[stands != np.arange(len(stands))]
-        placed = np.searchsorted(np.unique(stands), again)
-        other = (copies.column("doc_id").to_numpy() != docs[placed]) | (copies.column("start").to_numpy() != offsets[placed])
-        copies, sizes = copies.filter(pa.array(other)), np.diff(starts)[placed][other]
-        d, s = np.concatenate([d, copies.column("doc_id").to_numpy()]), np.concatenate([s, copies.column("start").to_numpy()])
-        w = np.concatenate([w, sizes - length + 1])
+        d, s, w = (np.concatenate(x) for x in zip((d, s, w), copies, strict=True))
         none = pa.nulls(len(d), pa.int64())
         cat = lambda a, b, t: pa.chunked_array([pa.array(a, t), pa.array(b, t)])
         return pa.table({
@@ -299,24 +313,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    runs = rows.mapInArrow(_runs(length), "doc_id long, start int, windows int, seed long")
+    runs = staged(rows.mapInArrow(_runs(length), "doc_id long, start int, windows int, seed long, twice boolean"), "runs")
     marks = rows.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
     firsts = marks.groupBy("sha").agg(F.min("doc_id").alias("first"))
     copies = staged(marks.join(firsts, "sha").where("doc_id > first").select("doc_id").distinct(), "copies")
-    # One string is in so many windows at most; a longer run holds it twice.
-    once = length - SEED + 1
-    common = (runs.groupBy("seed").agg(F.count("*").alias("n"), F.max("windows").alias("longest"))
-              .where((F.col("n") > 1) | (F.col("longest") > once)).select("seed", "n"))
+    common = runs.groupBy("seed").agg(F.count("*").alias("n"), F.max("twice").alias("any")).where("n > 1 or any").drop("any")
     spread = F.ceil(F.col("n") / SHARD_PIECES)
     met = staged(runs.join(common, "seed").select(
-        "doc_id", "start", "windows", (spread > 1).alias("spread"),
+        "doc_id", "start", "windows", "seed", "twice", (spread > 1).alias("spread"),
         F.xxhash64("seed", F.pmod(F.xxhash64("doc_id"), spread)).alias("shard"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "spread", "shard")).alias("runs"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "seed", "twice", "spread", "shard")).alias("runs"))
         .join(copies, "doc_id", "left_anti"), "runs")
     total = met.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda a, r: a + r["windows"] + length))).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
     pieces = rows.join(met, "doc_id").mapInArrow(
-        _pieces(length), "doc_id long, start int, shard long, spread boolean, piece binary")
+        _pieces(length), "doc_id long, start int, windows int, shard long, seed long, twice boolean, spread boolean, piece binary")
     found = staged(pieces.withColumn("shard", F.pmod("shard", F.lit(shards))).groupBy("shard")
                    .applyInArrow(_shard(length), FOUND), "repeats")
     left = found.where("one is not null")
