@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = staged(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "id long, keys array<int>")
                   .dropDuplicates(["id"]), "shingles")
     side = lambda n: sets.select(F.col("id").alias(n), F.col("keys").alias(f"keys_{n}"))
-    links, roots, leaders = None, None, 1
+    links, roots, leaders, scouting = None, None, 1, True
     while True:
         classed = open_bands.withColumn("root", F.col("id")) if roots is None else open_bands.join(
             roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
@@ -175,12 +175,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         placed = staged(placed, "bands")
         heads = placed.where(F.col("place") <= leaders).select(
             "band", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = placed.join(heads, "band").where("place > place_a and root != root_a").select("a", F.col("id").alias("b")).distinct()
+        pairs = placed.join(heads, "band").where("place > place_a and root != root_a").select("a", F.col("id").alias("b"))
+        # Texts of one large class have many leaders in common bands.  At first
+        # each is compared with one of them, which mostly settles the others.
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if scouting else pairs.distinct()
         both = F.size(F.array_intersect("keys_a", "keys_b"))
         passed = staged(pairs.join(side("a"), "a").join(side("b"), "b")
                         .where(both >= similarity * (F.size("keys_a") + F.size("keys_b") - both)).select("a", "b"), "links")
         links = passed if links is None else links.unionByName(passed)
         roots = components(links)
+        if scouting:
+            scouting = False
+            continue
         open_bands = placed.where(F.col("place") > leaders).select("band", "id")
         if open_bands.isEmpty():
             break
