@@ -25,7 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripwire.llm.texts import Memo, slices, small_batches, staged, strings
 
-CHUNK = 1 << 15
+#: Characters in a chunk; longer texts are split.
+CHUNK = 1 << 16
 
 
 def read_vocabulary(path: str) -> dict:
@@ -47,9 +48,13 @@ class Cutter:
         self.pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
         self.reach = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
-        # Score and id of every piece; beginnings that are none have no score.
-        self.table = {p[:n]: (-np.inf, -1) for p in self.pieces for n in range(1, len(p))}
-        self.table |= {p: (s, i) for p, (i, s) in self.pieces.items()}
+        # A tree of all pieces by character, with score and id where one ends.
+        self.tree = {}
+        for piece, (i, score) in self.pieces.items():
+            branch = self.tree
+            for c in piece[:-1]:
+                branch = branch.setdefault(c, [-np.inf, -1, {}])[2]
+            branch.setdefault(piece[-1], [0, 0, {}])[:2] = score, i
         # Where no piece has a space or a new line inside, none reaches over a
         # word's start, and words can be cut one by one.
         apart = not any(" " in p.lstrip(" ") or "\n" in p and len(p) > 1 for p in self.pieces)
@@ -60,7 +65,7 @@ class Cutter:
         """Best scores from ``start`` to each position, by pieces that begin
         before ``stop``, and where each's last piece begins and its id (-1 for
         a character that no piece holds)."""
-        size, reach, table, none = len(text), self.reach, self.table, -np.inf
+        size, tree, none = len(text), self.tree, -np.inf
         score, begin, last = [none] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         score[start] = 0.0
         for at in range(start, stop):
@@ -68,18 +73,17 @@ class Cutter:
             if base == none:
                 continue
             end = at + 1
-            found = table.get(text[at:end])
-            if found is None or found[1] < 0:
-                if base + self.unknown > score[end]:
-                    score[end], begin[end], last[end] = base + self.unknown, at, -1
-            while found is not None:
-                total = base + found[0]
-                if total > score[end]:
-                    score[end], begin[end], last[end] = total, at, found[1]
-                end += 1
-                if end > size or end > at + reach:
+            branch = tree.get(text[at])
+            if (branch is None or branch[1] < 0) and base + self.unknown > score[end]:
+                score[end], begin[end], last[end] = base + self.unknown, at, -1
+            while branch:
+                gain, piece, after = branch
+                if base + gain > score[end]:
+                    score[end], begin[end], last[end] = base + gain, at, piece
+                if end == size:
                     break
-                found = table.get(text[at:end])
+                branch = after.get(text[end])
+                end += 1
         return score, begin, last
 
     def trace(self, text: str, start: int, stop: int, end: int) -> tuple[float, bytes]:
