@@ -29,9 +29,13 @@ COMMANDS = [
      "window": {"time": 1, "time_field": "event_ms", "measures": [COUNT]}},
     {"type": "pause", "id": 2},
     {"type": "remove", "id": 99},
+    {"type": "add", "id": 11, "key": "src_ip", "filter": "true", "window": 5},
+    {"type": "add", "id": 12, "key": "src_ip", "filter": "true", "window": [1]},
+    {"type": "add", "id": 13, "key": "src_ip", "filter": "true", "window": None},
 ]
 REASONS = [None, None, "not_json", "not_object", "bad_type", "bad_id", "bad_key", "bad_filter",
-           "legacy_function", "bad_window", "bad_window", None, None, "bad_type", None]
+           "legacy_function", "bad_window", "bad_window", None, None, "bad_type", None,
+           "bad_window", "bad_window", None]
 
 
 def _log(spark):
@@ -50,10 +54,11 @@ def test_reasons(spark):
 def test_active_and_ranges(spark):
     ingested = rulelog.ingest(_log(spark))
     active = {r["rule_id"]: r["version"] for r in rulelog.active(ingested).collect()}
-    assert active == {2: 13}
+    assert active == {2: 13, 13: 18}
     ranges = {(r["rule_id"], r["version"]): (r["to_ms"], r["ended_by"])
               for r in rulelog.version_ranges(ingested).collect()}
-    assert ranges == {(1, 1): (12000, "remove"), (2, 2): (13000, "add"), (2, 13): (None, None)}
+    assert ranges == {(1, 1): (12000, "remove"), (2, 2): (13000, "add"), (2, 13): (None, None),
+                      (13, 18): (None, None)}
     upserted = {r["rule_id"]: r["version"] for r in rulelog.upsert(ingested).collect()}
     assert upserted == {1: 1, 2: 13}
     at = {r["rule_id"]: r["version"] for r in rulelog.as_of(ingested, 12500).collect()}

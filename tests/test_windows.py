@@ -160,3 +160,26 @@ def test_rule_failing_at_run_time_is_skipped(spark):
     broken = Rule(2, 1, "key", "CAST(note AS INT) > 3")
     res = engine.evaluate(frame, [COUNT_ALL, broken])
     assert {r["rule_id"] for r in res.collect()} == {1}
+
+
+@pytest.mark.parametrize("bad", [1, 9])
+def test_a_value_that_a_rule_cannot_handle_costs_one_row(spark, tmp_path, bad):
+    """The text of one alert is no number; the rule's filter casts it to one."""
+    frame = _alerts(spark).withColumn("level", F.when(F.col("arrival_seq") == bad, "none").otherwise("7"))
+    rules = [Rule(1, 1, "key", "CAST(level AS INT) = 7"), Rule(2, 1, "key", "true")]
+    detector = IncrementalDetector(spark, rules, str(tmp_path / "state"), str(tmp_path / "out"))
+    detector.run(frame, 0)
+    for result in (engine.evaluate(frame, rules), detector.results()):
+        seen = {1: set(), 2: set()}
+        for r in result.collect():
+            seen[r["rule_id"]].add(r["opener_seq"])
+        assert seen == {1: set(range(1, 10)) - {bad}, 2: set(range(1, 10))}
+
+
+def test_times_in_nanoseconds_keep_their_windows(spark):
+    """Many keys that each have times near 0 and near 10^18."""
+    rows = [(20 * i + k, f"k{k}", t) for i, t in enumerate((0, 59_999, 10**18, 10**18 + 60_000)) for k in range(20)]
+    frame = spark.createDataFrame([(s, k, t) for s, k, t in rows], "arrival_seq BIGINT, key STRING, t BIGINT") \
+        .withColumn("recv_ts", F.timestamp_millis("arrival_seq"))
+    got = sorted((r["key"], r["start_ms"], r["match_count"]) for r in engine.evaluate(frame, [COUNT_ALL]).collect())
+    assert got == sorted((f"k{k}", t, n) for k in range(20) for t, n in ((0, 2), (10**18, 1), (10**18 + 60_000, 1)))

@@ -21,7 +21,6 @@ Modes:
 
 from __future__ import annotations
 
-import logging
 from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,60 +33,7 @@ from tripwire.operators.measures import switch_sql, window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
 from tripwire.schemas import DEFAULT_DELAY_MS, RESULT_COLUMNS, RESULT_SCHEMA
-
-
-log = logging.getLogger(__name__)
-
-# Alerts a rule set is tried on before the shared pass is planned.
-CANARY_ROWS = 10_000
-
-# Rule sets already tried, per event schema (streams reuse one set per batch).
-_SCREENED = {}
-
-
-def _rule_texts(rule: Rule) -> list:
-    texts = [rule.filter]
-    for m in rule.measures:
-        texts += [m.expr] + ([m.where] if m.where else [])
-    return texts
-
-
-def runnable_rules(alerts: DataFrame, rules: Sequence[Rule],
-                   sample_rows: int = CANARY_ROWS) -> list:
-    """Rules whose expressions evaluate without error on a sample of the
-    alerts.  Analysis cannot see errors that ANSI mode raises at run time
-    (a text cast to a number, a division by zero); one such rule would fail
-    the shared pass for every rule, so each set is tried on a few thousand
-    real alerts first, and a failing set is halved until the failing rules
-    are found.  They are skipped and logged.  A sample can miss a rare bad
-    row; this is a canary, not a proof."""
-    key = (alerts.schema.json(), tuple(rules))
-    if key in _SCREENED:
-        return list(_SCREENED[key])
-    sample = alerts.limit(sample_rows)
-
-    def works(batch) -> bool:
-        exprs = [F.expr(t).alias(f"c{i}_{j}") for i, r in enumerate(batch)
-                 for j, t in enumerate(_rule_texts(r))]
-        try:
-            sample.select(*exprs).write.format("noop").mode("overwrite").save()
-            return True
-        except Exception:
-            return False
-
-    def screen(batch) -> list:
-        if not batch or works(batch):
-            return list(batch)
-        if len(batch) == 1:
-            log.warning("rule %s version %s fails at run time; skipped", batch[0].rule_id,
-                        batch[0].version)
-            return []
-        half = len(batch) // 2
-        return screen(batch[:half]) + screen(batch[half:])
-
-    kept = screen(list(rules))
-    _SCREENED[key] = tuple(kept)
-    return kept
+from tripwire.session import null_on_error
 
 
 def event_json(alerts: DataFrame, exclude: Sequence[str] = ()) -> Column:
@@ -198,9 +144,16 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
 
     Result columns: rule_id, version, key, opener_seq, start_ms, end_ms,
     match_count, data; in ``arrival`` mode also fire_ms and closed.
+
+    Where an alert has a value that a rule's expression cannot handle, that
+    expression is NULL for that alert; other alerts and rules are not affected.
     """
+    with null_on_error(alerts.sparkSession):
+        return _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema)
+
+
+def _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema) -> DataFrame:
     checker = ExpressionChecker(alerts.sparkSession, schema or alerts.schema)
-    rules = runnable_rules(alerts, rules)
     parts = []
     if any(not r.windowed for r in rules):
         parts.append(passthrough_matches(alerts, rules, seq=seq, arrival=arrival, as_of=as_of))

@@ -102,15 +102,12 @@ def assign_batches(batches, names, due_at=False):
         starts = np.flatnonzero(new_group)
         gid = np.cumsum(new_group) - 1
 
-        # Shift every group onto its own disjoint stretch of the number line
-        # so one binary search over the whole batch never leaves a group.
-        base = v[starts][gid]
-        rel_v = v - base
-        rel_thr = np.maximum(thr - base, 0)
-        extent = np.maximum(np.maximum.reduceat(rel_v, starts),
-                            np.maximum.reduceat(rel_thr, starts)) + 2
-        offset = np.concatenate(([0], np.cumsum(extent)[:-1]))[gid]
-        nxt = np.searchsorted(rel_v + offset, rel_thr + offset, side="left")
+        # Give every group its own disjoint stretch of the number line, so one
+        # binary search over the whole batch never leaves a group.  Values are
+        # replaced by their ranks, which stay small however large times are.
+        values, ranks = np.unique(np.concatenate((v, thr)), return_inverse=True)
+        offset = gid * (len(values) + 1)
+        nxt = np.searchsorted(ranks[:n] + offset, ranks[n:] + offset, side="left")
 
         is_opener = np.zeros(n, dtype=bool)
         i = 0

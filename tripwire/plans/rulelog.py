@@ -72,7 +72,9 @@ def decode_commands(rule_log: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(F.call_function("variant_get", m, path)) == "STRING",
                       F.call_function("try_variant_get", m, path, F.lit("string")))
 
-    has_window = window_kind.startswith("OBJECT")
+    # A window that is there must be right, so one that is no object is kept
+    # and found to lack a length.
+    has_window = F.coalesce(window_kind != "VOID", F.lit(False))
     decoded = (rule_log
                .withColumn("verdict", verdict)
                .withColumn("_v", F.when(F.col("verdict").isNull(), v))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
 
     Jobs that cut lineage, stage streams or keep state write there.  The
     folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder); a job fails rather than fall back to a machine-local path.
+    folder).  Only a session that names none, such as a local run, gets a
+    temporary folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -29,6 +31,21 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def null_on_error(spark: SparkSession):
+    """Build expressions so that a value they cannot handle gives NULL.
+
+    Under ANSI rules a single text that is no number would fail a pass over all
+    alerts and rules.  Expressions keep the setting they were built with."""
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Settings every job assumes: UTC session time and adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -17,6 +17,10 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Input size from which a table has a split for each core without help.
+SPLIT_BYTES = 128 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
     cores (a small file with one row group) over all of them, before
@@ -25,7 +29,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    # The planner's estimate starts no job, unlike counting the partitions of a
+    # plan with shuffles in it.
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size < cores * SPLIT_BYTES:
         return df.repartition(cores)
     return df
 
