@@ -60,6 +60,6 @@ def test_active_and_ranges(spark):
     assert ranges == {(1, 1): (12000, "remove"), (2, 2): (13000, "add"), (2, 13): (None, None),
                       (13, 18): (None, None)}
     upserted = {r["rule_id"]: r["version"] for r in rulelog.upsert(ingested).collect()}
-    assert upserted == {1: 1, 2: 13}
+    assert upserted == {1: 1, 2: 13, 13: 18}
     at = {r["rule_id"]: r["version"] for r in rulelog.as_of(ingested, 12500).collect()}
     assert at == {2: 2}
