@@ -1,5 +1,6 @@
 """Anchored windows in event-time, arrival and incremental (stream) modes."""
 
+import json
 import random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripwire import engine
 from tripwire.operators.anchored import arrival_segments, assign_windows, hot_key_values
-from tripwire.plans.rulelog import Rule
+from tripwire.plans.rulelog import Measure, Rule
 from tripwire.streaming.incremental import IncrementalDetector
 
 T0 = 1704067200000
@@ -183,3 +184,15 @@ def test_times_in_nanoseconds_keep_their_windows(spark):
         .withColumn("recv_ts", F.timestamp_millis("arrival_seq"))
     got = sorted((r["key"], r["start_ms"], r["match_count"]) for r in engine.evaluate(frame, [COUNT_ALL]).collect())
     assert got == sorted((f"k{k}", t, n) for k in range(20) for t, n in ((0, 2), (10**18, 1), (10**18 + 60_000, 1)))
+
+
+def test_measures_keep_the_type_of_their_values(spark):
+    frame = _alerts(spark).withColumn("tags", F.array(F.lit("x"), "key")).withColumn(
+        "geo", F.struct(F.lit("CA").alias("country"), F.col("arrival_seq").alias("asn")))
+    measures = tuple(Measure(n, op, e, None) for n, op, e in (
+        ("late", "last", "size(tags) > 0"), ("any", "max", "geo.asn > 9"), ("geo", "first", "geo"), ("tags", "last", "tags"),
+        ("keys", "collect_set", "tags[0]")))
+    rows = engine.evaluate(frame, [Rule(1, 1, "key", "arrival_seq < 5", 1, "t", measures)]).collect()
+    data = {r["start_ms"] - T0: json.loads(r["data"]) for r in rows if r["key"] == "b"}
+    assert data == {20000: {"late": True, "any": False, "geo": {"country": "CA", "asn": 3}, "tags": ["x", "b"],
+                            "keys": ["x"]}}

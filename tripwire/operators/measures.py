@@ -6,7 +6,7 @@ fold ``{name, init, step}`` written as Spark SQL over ``acc`` and ``e``.
 
 All rules are aggregated by a single ``groupBy`` whose width does not depend
 on the number of rules: measure *j* of every rule shares slot *j*, and a slot
-holds one typed column per value family (integral, fractional, text).  Each
+holds one typed column per value family (integral, fractional, text, truth value, nested).  Each
 match fills the slots from its window's opener version, so a window keeps
 the measures it was opened with even when its rule is replaced meanwhile.
 Every aggregate used supports map-side partial aggregation, and the rows of a
@@ -28,14 +28,20 @@ from pyspark.sql import types as T
 from tripwire.operators.fanout import quote_name, referenced_columns, sql_string
 from tripwire.plans.rulelog import ExpressionChecker, Rule
 
-_FAMILIES = {"l": "BIGINT", "d": "DOUBLE", "s": "STRING"}
+_FAMILIES = {"l": "BIGINT", "d": "DOUBLE", "s": "STRING", "b": "BOOLEAN", "v": "VARIANT"}
 
 
-def value_family(dtype: Optional[T.DataType]) -> str:
+def value_family(dtype: Optional[T.DataType], op: str) -> str:
+    """The kind of column that holds a measure's values.  Truth values keep
+    their type unless they are summed, and nested values where one is picked."""
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return "l"
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
         return "d"
+    if isinstance(dtype, T.BooleanType) and op not in ("sum", "avg"):
+        return "b"
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)) and op in ("first", "last"):
+        return "v"
     return "s"
 
 
@@ -95,9 +101,10 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
             if m.where:
                 q += f" AND coalesce(({m.where}), false)"
             quals.append((i, q))
-            fam = value_family(checker.value_type(m.expr))
+            fam = value_family(checker.value_type(m.expr), m.op)
             families[(i, j)] = fam
-            vals[fam].append((i, f"CAST(({m.expr}) AS {_FAMILIES[fam]})"))
+            vals[fam].append((i, f"to_variant_object({m.expr})" if fam == "v"
+                              else f"CAST(({m.expr}) AS {_FAMILIES[fam]})"))
         slot_cols.append(F.expr(_case_sql(quals)).alias(f"_w{j}"))
         for fam, branches in vals.items():
             if branches:
