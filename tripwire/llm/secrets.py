@@ -38,8 +38,6 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    # A run of hex digits has one among any 24 characters that are not letters
-    # past f, so texts are searched for whole runs only.
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "PRIVATE KEY" in text:
         found += [(m.start(), 3, m.end()) for m in PRIVATE.finditer(text)]
