@@ -3,6 +3,7 @@ columns, no Python operator outside the window scan."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripwire import engine
@@ -44,3 +45,15 @@ def test_windows_shuffle_once_before_the_scan(spark, data_dir):
     assert before_scan.count("Exchange hashpartitioning") == 1
     assert plan.count("MapInArrow") == 1
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("mode", ["event_time", "arrival"])
+def test_alerts_are_read_once_for_all_rules(spark, data_dir, monkeypatch, mode):
+    """Hot keys, the watermark and both kinds of rules work on stored matches."""
+    stored = []
+    real = engine.staged
+    monkeypatch.setattr(engine, "staged", lambda df, purpose: stored.append(_plan(df)) or real(df, purpose))
+    rules = [Rule(1, 1, "src_ip", "severity >= 5"),
+             Rule(2, 1, "src_ip", "severity >= 2", 3, "event_ms", (Measure("n", "count", "1"),))]
+    result = engine.evaluate(alerts(spark, os.path.join(data_dir, "sf0.001")), rules, mode, hot_rows=50)
+    assert sum(p.count("alert_log.parquet") for p in [*stored, _plan(result)]) == 1

@@ -1,13 +1,15 @@
 """Anchored windows in event-time, arrival and incremental (stream) modes."""
 
 import json
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripwire import engine
-from tripwire.operators.anchored import arrival_segments, assign_windows, hot_key_values
+from tripwire.jobs.common import alerts
+from tripwire.operators.anchored import arrival_segments, assign_windows, hot_groups
 from tripwire.plans.rulelog import Measure, Rule
 from tripwire.streaming.incremental import IncrementalDetector
 
@@ -102,10 +104,9 @@ def test_hot_keys_split_only(spark):
     df = spark.createDataFrame(
         [(seq, 1, 1, key, t, 60000) for seq, key, t in rows],
         "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, length_ms BIGINT")
-    alerts = spark.createDataFrame([(key,) for _, key, _ in rows], "src_ip STRING")
-    hot = hot_key_values(alerts, ["src_ip"], hot_rows=1000)
-    assert [r["_kval"] for r in hot.collect()] == ["hot"]
-    got = assign_windows(df, max_length_sql="60000", hot=hot, key_column_sql="'src_ip'")
+    hot = hot_groups(df, hot_rows=1000)
+    assert [tuple(r) for r in hot.collect()] == [(1, "hot")]
+    got = assign_windows(df, max_length_sql="60000", hot=hot)
     assert {r["seq"]: r["opener_seq"] for r in got.collect()} == _brute_force(rows, 60000)
 
 
@@ -142,11 +143,11 @@ def test_arrival_hot_split_matches_model(spark):
     df = spark.createDataFrame(
         data, "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, length_ms BIGINT, "
               "wm BIGINT")
-    hot = spark.createDataFrame([("src_ip", "hot")], "_kcol STRING, _kval STRING")
+    hot = hot_groups(df, hot_rows=1000)
     want = _arrival_model(rows, 60000)
     plain = {r["seq"]: r["opener_seq"] for r in assign_windows(df, "arrival").collect()}
     split = {r["seq"]: r["opener_seq"] for r in assign_windows(
-        df, "arrival", hot=hot, key_column_sql="'src_ip'").collect()}
+        df, "arrival", hot=hot).collect()}
     assert plain == want
     assert split == want
     staged = df.withColumn("_v", F.col("wm")).withColumn(
@@ -196,3 +197,13 @@ def test_measures_keep_the_type_of_their_values(spark):
     data = {r["start_ms"] - T0: json.loads(r["data"]) for r in rows if r["key"] == "b"}
     assert data == {20000: {"late": True, "any": False, "geo": {"country": "CA", "asn": 3}, "tags": ["x", "b"],
                             "keys": ["x"]}}
+
+
+@pytest.mark.parametrize("mode", ["event_time", "arrival"])
+def test_hot_keys_change_no_result(spark, data_dir, mode):
+    """The same rules with every key of 50 matches or more treated as hot."""
+    base = os.path.join(data_dir, "sf0.001")
+    rules = [Rule(i, 1, key, "severity >= 2", minutes, "event_ms", (Measure("n", "count", "1"), Measure("top", "max", "severity")))
+             for i, (key, minutes) in enumerate((("src_ip", 3), ("user_name", 30), ("equipment", 1)))]
+    rows = lambda hot_rows: sorted(map(str, engine.evaluate(alerts(spark, base), rules, mode, hot_rows=hot_rows).collect()))
+    assert rows(50) == rows(10**9) != []

@@ -6,9 +6,10 @@ shape of :data:`tripwire.schemas.RESULT_SCHEMA`.
 
 Plan shape (batch):
 
-* windowless rules: one scan, predicates inlined, no shuffle;
-* windowed rules: one scan and fan-out, one hash exchange on (rule, key),
-  the window scan, then one aggregation that combines per window map-side.
+* one scan of the alerts with all predicates inlined; its matches are stored;
+* windowless rules: their matches are results, without a shuffle;
+* windowed rules: one hash exchange on (rule, key), the window scan, then one
+  aggregation that combines per window map-side.
 
 Modes:
 
@@ -21,25 +22,20 @@ Modes:
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.operators.anchored import assign_windows, hot_key_values
-from tripwire.operators.fanout import fanout, referenced_columns, sql_string, with_windowed_time
-from tripwire.operators.measures import switch_sql, window_results
+from tripwire.operators.anchored import HOT_GROUP_ROWS, assign_windows, hot_groups
+from tripwire.operators.fanout import fanout, referenced_columns
+from tripwire.operators.measures import window_results
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans.rulelog import ExpressionChecker, Rule
 from tripwire.schemas import DEFAULT_DELAY_MS, RESULT_COLUMNS, RESULT_SCHEMA
-from tripwire.session import null_on_error
-
-
-def event_json(alerts: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    """JSON object of an alert's non-null columns (nested structs and arrays
-    included), leaving out ``exclude``."""
-    return F.to_json(F.struct(*[F.col(c) for c in alerts.columns if c not in exclude]))
+from tripwire.session import null_on_error, staged
 
 
 def arrival_millis(alerts: DataFrame, arrival: str) -> Column:
@@ -49,76 +45,81 @@ def arrival_millis(alerts: DataFrame, arrival: str) -> Column:
     return F.col(arrival).cast("bigint")
 
 
-def passthrough_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "arrival_seq",
-                        arrival: str = "recv_ts", as_of: bool = False,
+def rule_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "arrival_seq",
+                 arrival: str = "recv_ts", as_of: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Every match of every rule, from one pass over the alerts.
+
+    Matches carry the event columns that measures and folds read.  With
+    windowless rules there are also ``_arrival_ms`` and ``_data``: their
+    matches' whole alert, except its arrival time, as JSON without nulls."""
+    texts = []
+    for r in rules:
+        texts += [m.expr for m in r.measures] + [m.where for m in r.measures]
+        if r.fold is not None:
+            texts += [r.fold.init, r.fold.step]
+    used = [c for c in referenced_columns(texts, alerts.columns) if c != seq]
+    keep = [seq, *[c for c in extra if c not in used and c != seq], *used]
+    windowless = any(not r.windowed for r in rules)
+    event = F.struct(*[c for c in alerts.columns if c != arrival])
+    if as_of or windowless:
+        alerts = alerts.withColumn("_arrival_ms", arrival_millis(alerts, arrival))
+    if windowless:
+        alerts = alerts.withColumn("_event", event)
+        keep += ["_arrival_ms", "_event"]
+    matches = fanout(alerts, rules, keep=keep, arrival_ms="_arrival_ms" if as_of else None)
+    if windowless:
+        matches = matches.withColumn("_data", F.when(~F.col("windowed"), F.to_json("_event"))).drop("_event")
+    return matches
+
+
+def passthrough_results(matches: DataFrame, *, seq: str = "arrival_seq",
                         clock: Optional[Column] = None) -> DataFrame:
     """Windowless path: every match is a result at once.
 
     ``start_ms`` and ``end_ms`` both equal the clock: the alert's arrival time
     in batch, or a Column such as the trigger's processing time in streaming.
-    ``data`` carries the whole alert except its arrival time.
     """
-    arrival_ms = arrival_millis(alerts, arrival)
-    enriched = alerts.withColumn("_arrival_ms", arrival_ms) \
-        .withColumn("_data", event_json(alerts, exclude=(arrival,)))
-    matches = fanout(enriched, [r for r in rules if not r.windowed],
-                     keep=[seq, "_arrival_ms", "_data"],
-                     arrival_ms="_arrival_ms" if as_of else None)
-    stamp = F.col("_arrival_ms") if clock is None else clock
-    return matches.select(
-        "rule_id", "version", "key", F.col(seq).alias("opener_seq"),
-        stamp.cast("bigint").alias("start_ms"), stamp.cast("bigint").alias("end_ms"),
-        F.lit(1).cast("bigint").alias("match_count"), F.col("_data").alias("data"))
+    stamp = (F.col("_arrival_ms") if clock is None else clock).cast("bigint")
+    return matches.where(~F.col("windowed")).select(
+        "rule_id", "version", "key", F.col(seq).alias("opener_seq"), stamp.alias("start_ms"),
+        stamp.alias("end_ms"), F.lit(1).cast("bigint").alias("match_count"), F.col("_data").alias("data"))
+
+
+def passthrough_matches(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Results of the windowless rules alone."""
+    return passthrough_results(rule_matches(alerts, [r for r in rules if not r.windowed]))
 
 
 def windowed_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "arrival_seq",
                      arrival: str = "recv_ts", as_of: bool = False,
                      extra: Sequence[str] = ()) -> DataFrame:
-    """Matches of windowed rules, with the event columns their measures and
-    folds read.  Rows keep a NULL time ``t`` (callers decide what to do)."""
-    windowed = [r for r in rules if r.windowed]
-    texts = []
-    for r in windowed:
-        texts += [m.expr for m in r.measures] + [m.where for m in r.measures]
-        if r.fold is not None:
-            texts += [r.fold.init, r.fold.step]
-    used = [c for c in referenced_columns(texts, alerts.columns) if c != seq]
-    keep = [seq, *[c for c in extra if c not in used and c != seq], *used]
-    arrival_ms = arrival_millis(alerts, arrival)
-    if as_of:
-        alerts = alerts.withColumn("_arrival_ms", arrival_ms)
-    return fanout(alerts, windowed, keep=keep, arrival_ms="_arrival_ms" if as_of else None)
+    """Matches of the windowed rules alone.  Rows keep a NULL time ``t``
+    (callers decide what to do)."""
+    return rule_matches(alerts, [r for r in rules if r.windowed], seq=seq, arrival=arrival,
+                        as_of=as_of, extra=extra)
 
 
-def window_rows(matches: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker, *,
+def window_rows(timed: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker, *,
                 seq: str = "arrival_seq", mode: str = "event_time",
-                delay_ms: int = DEFAULT_DELAY_MS, alerts: Optional[DataFrame] = None) -> DataFrame:
-    """Windows from windowed matches (time not NULL); see :func:`evaluate`.
-    With ``alerts``, hot keys are found there and cut at window-length gaps."""
-    timed = matches.where(F.col("t").isNotNull())
+                delay_ms: int = DEFAULT_DELAY_MS, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Windows from stored windowed matches whose time is not NULL; see
+    :func:`evaluate`."""
+    hot = staged(hot_groups(timed, hot_rows), "hot")
+    if hot.isEmpty():
+        hot = None
     if mode == "arrival":
         timed = with_watermark(timed, "t", seq, delay_ms)
+        if hot is not None:
+            # Splitting reads these rows several times.
+            timed = staged(timed, "watermarked")
         order = (seq,)
     else:
         order = ("t", seq)
-    hot = None
-    if alerts is not None:
-        hot = hot_key_values(alerts, [r.key for r in rules if r.windowed])
-    assigned = assign_windows(timed, mode, seq=seq, max_length_sql=max_length_sql(rules),
-                              hot=hot, key_column_sql=key_column_sql(rules))
+    assigned = assign_windows(timed, mode, seq=seq, hot=hot,
+                              max_length_sql=None if hot is None else max_length_sql(rules))
     return window_results(assigned, rules, checker, order=order, seq=seq)
 
 
-def key_column_sql(rules: Sequence[Rule]) -> Optional[str]:
-    """SQL naming each match's key column (from its rule version)."""
-    by_rule = {}
-    for r in rules:
-        by_rule.setdefault(r.rule_id, []).append((r.version, sql_string(r.key)))
-    if not by_rule:
-        return None
-    return switch_sql("rule_id", [(rid, switch_sql("version", vs)) for rid, vs in by_rule.items()])
-
-
 def max_length_sql(rules: Sequence[Rule]) -> Optional[str]:
     """SQL giving each match the longest window length among its rule's
     versions (a gap that long always separates two windows)."""
@@ -134,9 +135,14 @@ def max_length_sql(rules: Sequence[Rule]) -> Optional[str]:
 
 def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time", *,
              seq: str = "arrival_seq", arrival: str = "recv_ts", as_of: bool = False,
-             delay_ms: int = DEFAULT_DELAY_MS, schema: Optional[T.StructType] = None) -> DataFrame:
+             delay_ms: int = DEFAULT_DELAY_MS, schema: Optional[T.StructType] = None,
+             hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Run ``rules`` over ``alerts``.
 
+    With windowed rules, the matches are computed by the call itself and kept
+    in the session's shared working folder.  Keys with at least ``hot_rows``
+    matches of a rule are scanned in several tasks where their matches pause.
+
     ``seq`` names the arrival-sequence column (unique per alert), ``arrival``
     the arrival-time column.  With ``as_of`` each rule version only sees
     alerts that arrived in its [from_ms, to_ms) range, and a window keeps the
@@ -149,53 +155,36 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
     expression is NULL for that alert; other alerts and rules are not affected.
     """
     with null_on_error(alerts.sparkSession):
-        return _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema)
+        return _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema, hot_rows)
 
 
-def _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema) -> DataFrame:
-    checker = ExpressionChecker(alerts.sparkSession, schema or alerts.schema)
-    parts = []
-    if any(not r.windowed for r in rules):
-        parts.append(passthrough_matches(alerts, rules, seq=seq, arrival=arrival, as_of=as_of))
+def _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema, hot_rows) -> DataFrame:
+    spark = alerts.sparkSession
     windowed = [r for r in rules if r.windowed]
+    if not rules:
+        return spark.createDataFrame([], result_type(mode))
+    matches = rule_matches(alerts, rules, seq=seq, arrival=arrival, as_of=as_of)
     if windowed:
-        matches = windowed_matches(alerts, windowed, seq=seq, arrival=arrival, as_of=as_of)
-        parts.append(window_rows(matches, windowed, checker, seq=seq,
-                                 mode=mode, delay_ms=delay_ms, alerts=alerts))
-    if not parts:
-        empty = alerts.sparkSession.createDataFrame([], result_type(mode))
-        return empty
-    if mode == "arrival":
-        if windowed:
-            # The highest event time of any windowed match, read per alert
-            # without exploding the matches.
-            frame = alerts.withColumn("_arrival_ms", arrival_millis(alerts, arrival)) if as_of \
-                else alerts
-            top = with_windowed_time(frame, windowed, [], arrival_ms="_arrival_ms" if as_of else None) \
-                .agg(F.max("_t")).scalar()
-            final_wm = top - F.lit(delay_ms + 1)
+        # Both paths, the hot groups and the watermark all read the matches.
+        matches = staged(matches, "matches")
+    fire_ms = (F.floor(F.col("end_ms") / 1000).cast("bigint") * 1000).alias("fire_ms")
+    parts = []
+    if len(windowed) < len(rules):
+        now = passthrough_results(matches, seq=seq)
+        parts.append(now.select(*RESULT_COLUMNS, fire_ms, F.lit(True).alias("closed"))
+                     if mode == "arrival" else now)
+    if windowed:
+        timed = matches.where(F.col("windowed") & F.col("t").isNotNull()).drop("_arrival_ms", "_data")
+        checker = ExpressionChecker(spark, schema or alerts.schema)
+        windows = window_rows(timed, windowed, checker, seq=seq, mode=mode, delay_ms=delay_ms,
+                              hot_rows=hot_rows)
+        if mode == "arrival":
+            final_wm = timed.agg(F.max("t")).scalar() - F.lit(delay_ms + 1)
+            closed = F.coalesce(F.col("close_ms") <= final_wm, F.lit(False)).alias("closed")
+            parts.append(windows.select(*RESULT_COLUMNS, fire_ms, closed))
         else:
-            final_wm = F.lit(None).cast("bigint")
-        fixed = []
-        for p in parts:
-            if "close_ms" in p.columns:
-                fixed.append(p.select(*RESULT_COLUMNS,
-                                      (F.floor(F.col("end_ms") / 1000).cast("bigint") * 1000)
-                                      .alias("fire_ms"),
-                                      F.coalesce(F.col("close_ms") <= final_wm, F.lit(False))
-                                      .alias("closed")))
-            else:
-                fixed.append(p.select(*RESULT_COLUMNS,
-                                      (F.floor(F.col("end_ms") / 1000).cast("bigint") * 1000)
-                                      .alias("fire_ms"),
-                                      F.lit(True).alias("closed")))
-        parts = fixed
-    else:
-        parts = [p.select(*RESULT_COLUMNS) for p in parts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            parts.append(windows.select(*RESULT_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def result_type(mode: str) -> T.StructType:

@@ -173,32 +173,11 @@ def gap_segments(matches: DataFrame, max_length_sql: str, *, rule_id: str = "rul
 HOT_GROUP_ROWS = 100_000
 
 
-# At most this many hot key values are split; any further hot key is scanned
-# whole (still exact, only less parallel).
-MAX_SPLIT_KEYS = 10_000
-
-
-def hot_key_values(alerts: DataFrame, key_columns, hot_rows: int = HOT_GROUP_ROWS,
-                   max_keys: int = MAX_SPLIT_KEYS) -> Optional[DataFrame]:
-    """(``_kcol``, ``_kval``): values of the rules' key columns held by at
-    least ``hot_rows`` alerts, heaviest first, at most ``max_keys``; None
-    when there is none.  A (rule, key) group with that many matches always
-    has such a value, so this covers the hot groups.  It takes one narrow
-    scan of the alerts that combines map-side, and the short list is
-    resolved when the plan is built, so a run without hot keys plans no
-    splitting at all."""
-    cols = sorted(set(key_columns))
-    if not cols:
-        return None
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_kcol"),
-                                         F.col(c).cast("string").alias("_kval")) for c in cols]))
-    heavy = (alerts.select(pairs.alias("_p")).select("_p.*")
-             .groupBy("_kcol", "_kval").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_keys).collect())
-    if not heavy:
-        return None
-    return alerts.sparkSession.createDataFrame(
-        [(r["_kcol"], r["_kval"]) for r in heavy], "_kcol STRING, _kval STRING")
+def hot_groups(matches: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """(``_hrule``, ``_hkey``): every rule and key with at least ``hot_rows``
+    matches, counted with map-side combining."""
+    return (matches.groupBy(F.col("rule_id").alias("_hrule"), F.col("key").alias("_hkey"))
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_rows).drop("_n"))
 
 
 def arrival_segments(matches: DataFrame, *, rule_id: str = "rule_id", key: str = "key",
@@ -221,25 +200,18 @@ def arrival_segments(matches: DataFrame, *, rule_id: str = "rule_id", key: str =
         .drop("_mthr", "_bseq")
 
 
-def split_hot_groups(matches: DataFrame, hot: DataFrame, key_column_sql: str,
-                     max_length_sql: Optional[str], *, rule_id: str = "rule_id",
-                     key: str = "key", t: str = "t", seq: str = "seq",
+def split_hot_groups(matches: DataFrame, hot: DataFrame, max_length_sql: Optional[str], *,
+                     rule_id: str = "rule_id", key: str = "key", t: str = "t", seq: str = "seq",
                      mode: str = "event_time") -> DataFrame:
-    """Add ``_seg`` for the matches of hot groups (see :func:`gap_segments`),
-    NULL for all others.  ``hot`` lists hot key values per key column (see
-    :func:`hot_key_values`); ``key_column_sql`` names each match's key column.
-    The list is bounded (see :func:`hot_key_values`), so it is broadcast."""
-    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    with_col = matches.withColumn("_kc", F.expr(key_column_sql))
-    cond = (with_col["_kc"] == flags["_kcol"]) & with_col[key].eqNullSafe(flags["_kval"])
-    flagged = with_col.join(flags, cond, "left").drop("_kcol", "_kval", "_kc")
-    hot_rows = flagged.where(F.col("_hot")).drop("_hot")
+    """Add ``_seg`` for the matches of the groups in ``hot`` (see
+    :func:`hot_groups`), NULL for all others."""
+    in_hot = (F.col(rule_id) == F.col("_hrule")) & F.col(key).eqNullSafe(F.col("_hkey"))
+    hot_rows = matches.join(hot, in_hot, "left_semi")
     if mode == "arrival":
         heavy = arrival_segments(hot_rows, rule_id=rule_id, key=key, seq=seq)
     else:
         heavy = gap_segments(hot_rows, max_length_sql, rule_id=rule_id, key=key, t=t)
-    light = flagged.where(F.col("_hot").isNull()).drop("_hot") \
-        .withColumn("_seg", F.lit(None).cast("bigint"))
+    light = matches.join(hot, in_hot, "left_anti").withColumn("_seg", F.lit(None).cast("bigint"))
     return light.unionByName(heavy)
 
 
@@ -247,7 +219,7 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
                    key: str = "key", t: str = "t", seq: str = "seq", length: str = "length_ms",
                    version: str = "version", wm: str = "wm",
                    max_length_sql: Optional[str] = None, hot: Optional[DataFrame] = None,
-                   key_column_sql: Optional[str] = None, due_at=False) -> DataFrame:
+                   due_at=False) -> DataFrame:
     """Assign every match to its anchored window.
 
     ``matches`` holds one row per (rule, alert) match with a non-null time
@@ -260,9 +232,9 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
     spans partitions, so the aggregation after it combines per window
     map-side.  In event-time mode, ``max_length_sql`` (the longest window
     length of each row's rule, as SQL) lets keys be cut at gaps of at least
-    that length and their runs spread over tasks: every key, or with ``hot``
-    and ``key_column_sql`` only the hot ones (see :func:`split_hot_groups`).
-    Results are the same either way.
+    that length and their runs spread over tasks: every key, or only the
+    groups in ``hot``.  In arrival mode, groups in ``hot`` are cut at matches
+    that certainly open a window.  Results are the same either way.
     """
     if mode == "event_time":
         prepared = matches.withColumn("_v", F.col(t)).withColumn("_thr", F.col(t) + F.col(length))
@@ -277,17 +249,12 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
     names = {"rule_id": rule_id, "key": key, "v": "_v", "thr": "_thr", "t": t, "length": length,
              "seq": seq, "version": version}
     spread = [rule_id, key]
-    if mode == "event_time" and max_length_sql is not None:
-        if key_column_sql is None:
-            prepared = gap_segments(prepared, max_length_sql, rule_id=rule_id, key=key, t=t)
-            spread.append("_seg")
-        elif hot is not None:
-            prepared = split_hot_groups(prepared, hot, key_column_sql, max_length_sql,
-                                        rule_id=rule_id, key=key, t=t)
-            spread.append("_seg")
-    elif mode == "arrival" and hot is not None and key_column_sql is not None:
-        prepared = split_hot_groups(prepared, hot, key_column_sql, None, rule_id=rule_id,
-                                    key=key, t=t, seq=seq, mode="arrival")
+    if hot is not None:
+        prepared = split_hot_groups(prepared, hot, max_length_sql, rule_id=rule_id, key=key, t=t,
+                                    seq=seq, mode=mode)
+        spread.append("_seg")
+    elif mode == "event_time" and max_length_sql is not None:
+        prepared = gap_segments(prepared, max_length_sql, rule_id=rule_id, key=key, t=t)
         spread.append("_seg")
     added = ASSIGNED_FIELDS + ([T.StructField("_due", T.BooleanType())] if due_at is not False else [])
     out_schema = T.StructType(prepared.schema.fields + added)

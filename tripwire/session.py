@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def working_dir(spark: SparkSession, purpose: str) -> str:
@@ -31,6 +31,14 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back, so that
+    neither a second reader nor a lost executor repeats the work above it."""
+    path = working_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def null_on_error(spark: SparkSession):
     """Build expressions so that a value they cannot handle gives NULL.
