@@ -351,6 +351,13 @@ def test_real_order_is_likelier_than_scrambled(spark):
     assert (got[2].n_words, got[2].log_prob, got[2].per_word) == (0, 0.0, None)
 
 
+def test_training_predicts_every_word():
+    net = lm.fresh()
+    docs = [np.arange(5), np.arange(0), np.arange(40)]
+    past = {k: np.zeros_like(v) for k, v in net.items()}
+    assert lm.learn(net, past, docs, np.random.default_rng(0)) == 45
+
+
 def test_word_probabilities_sum_to_one():
     net = lm.fresh(2)
     docs = [np.array([5, w, 9]) for w in range(lm.PAD)]

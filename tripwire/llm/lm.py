@@ -26,9 +26,6 @@ PAD = CODE * CODE
 
 DIM, HIDDEN, SIDE = 16, 32, 2
 
-#: Share of the words that training masks; all others serve as context.
-MASKED = 0.15
-
 BATCH, RATE, ROUNDS = 2048, 0.05, 2
 
 
@@ -88,10 +85,10 @@ def log_probabilities(net: dict, docs: list[np.ndarray]) -> list[float]:
 
 
 def learn(net: dict, past: dict, docs: list[np.ndarray], rng) -> int:
-    """Train ``net`` in place on masked words of ``docs``; ``past`` holds the
-    sums of squared gradients.  Returns the number of words masked."""
+    """Train ``net`` in place on every word of ``docs``; ``past`` holds the
+    sums of squared gradients.  Returns the number of words."""
     line, at = _spaced(docs)
-    at = rng.permutation(at[rng.random(len(at)) < MASKED])
+    at = rng.permutation(at)
     for i in range(0, len(at), BATCH):
         around, seen, hidden, first, second, deeper = _forward(net, line, part := at[i:i + BATCH])
         rows, n = np.arange(len(part)), len(part)
