@@ -352,22 +352,33 @@ def test_real_order_is_likelier_than_scrambled(spark):
 
 
 def test_training_predicts_every_word():
-    net = lm.fresh()
+    net = lm.fresh(np.ones(50))
     docs = [np.arange(5), np.arange(0), np.arange(40)]
-    past = {k: np.zeros_like(v) for k, v in net.items()}
-    assert lm.learn(net, past, docs, np.random.default_rng(0)) == 45
+    assert lm.learn(net, lm.untrained(net), docs, np.random.default_rng(0)) == 45
 
 
 def test_word_probabilities_sum_to_one():
-    net = lm.fresh(2)
-    docs = [np.array([5, w, 9]) for w in range(lm.PAD)]
-    line, _ = lm._spaced(docs)
-    middle = np.flatnonzero(line != lm.PAD)[1::3]
-    _, _, hidden, first, second, deeper = lm._forward(net, line, middle)
-    rows = np.arange(len(middle))
-    logs = (lm._log_softmax(hidden @ net["one"] + net["one0"])[rows, first]
-            + lm._log_softmax(deeper @ net["two"] + net["two0"])[rows, second])
-    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+    n = np.array([900, 40, *range(1, 60), *[1] * 20000])
+    known, sizes = lm.vocabulary(np.random.default_rng(1).permutation(len(n)), n)
+    net = lm.fresh(sizes, 2)
+    rng = np.random.default_rng(3)
+    for k, v in net.items():
+        if k.startswith(("out", "gate")):
+            v += rng.normal(0, 0.3, v.shape)
+    logs = lm.log_probabilities(net, [np.array([5, c, 9]) for c in known["code"]])[1::3]
+    assert "out2" in net and np.exp(logs + known["share"]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_each_word_is_as_likely_as_it_is_frequent(spark):
+    """However many words there are, none takes over the odds of another."""
+    often = [f"often{i}" for i in range(40)]
+    docs = table(spark, [" ".join([*often, *(f"rare{i}x{j}" for j in range(300))]) for i in range(100)])
+    known, net = lm.fit(docs)
+    assert len(known["word"]) == 30040 and len(net["words"]) > 30000 / lm.EVIDENCE
+    codes = known["code"][[lm.place_in(known)[w] for w in often]]
+    assert len(set(codes)) == 40 and not set(codes) & set(known["code"][[lm.place_in(known)[f"rare{i}x7"] for i in range(100)]])
+    got = collected(lm.score(table(spark, [*often, "rare3x5", "never"]), (known, net)))
+    assert min(got[i].per_word for i in range(40)) > max(got[i].per_word for i in (40, 41)) + 2
 
 
 def test_empty_tables(spark, vocabulary, tmp_path):
