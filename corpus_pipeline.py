@@ -14,9 +14,10 @@ from tripwire.llm.texts import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents more likely toxic than not."""
+    """Drop documents more likely toxic than not.  Without labels every score is
+    one half, and all documents stay."""
     model = queries.toxicity_model(spark, sf_dir)
-    return docs.where(toxicity.score(F.col("text"), model) < 0.5)
+    return docs.where(toxicity.score(F.col("text"), model) <= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,13 @@ def test_stages_on_odd_rows(spark, texts):
     assert pipeline.mix_sources(spark, near, "").columns == docs.columns
 
 
+def test_without_labels_no_document_is_toxic(spark, texts, tmp_path):
+    docs = spark.createDataFrame([(i, t, "a", "x", None) for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, None), (2, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(texts)
+
+
 def test_run_over_a_whole_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = pipeline.run(spark, base).collect()
