@@ -25,6 +25,12 @@ def test_without_labels_no_document_is_toxic(spark, texts, tmp_path):
     assert pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(texts)
 
 
+def test_mixing_keeps_rows_without_an_id(spark):
+    rows = [(i or None, invented(i), "a", "x", None) for i in range(5)]
+    mixed = pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(r[1] for r in rows)
+
+
 def test_run_over_a_whole_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = pipeline.run(spark, base).collect()

@@ -117,7 +117,9 @@ def mix(sized: DataFrame, schedules, most_repeats: int = 3, seed: int = 7) -> Da
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that a plan takes, one row per copy, range-sorted by
-    training position.  Rows that share a doc_id follow one of their plans."""
-    copies = plan.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    rows = docs.join(copies, docs["doc_id"] == F.col("_id"))
+    training position.  Rows that share doc_id and source, or have no doc_id and
+    share the source, follow one of their plans."""
+    copies = plan.dropDuplicates(["doc_id", "source"]).select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.explode("positions").alias("_position"))
+    rows = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")))
     return rows.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").select(*docs.columns)
