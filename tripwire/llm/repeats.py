@@ -6,7 +6,7 @@ strings inside it: neighbouring windows mostly share it and travel as one piece
 of text, and pieces whose hash occurs once are left at home.  Each shard of
 pieces gets a suffix array, refined by doubling the length compared, and the common prefixes of neighbours tell which windows are equal.  Pieces of a
 very common passage are spread over several shards; what is left of those after
-each shard's own pass is merged by binary search.
+each shard's own pass is merged by sorted fingerprints.
 """
 
 from __future__ import annotations
