@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwire.llm import exact_dedup, lm, mixing, neardup, pieces, quality, repeats, secrets, topk, toxicity, training
+from tripwire.llm import (exact_dedup, lm, mixing, neardup, pieces, quality, repeats, secrets, topk, toxicity, training,
+                          urls)
 from tripwire.session import working_dir
 
 
@@ -113,3 +114,19 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document.  A fifth of all ids is held out of training."""
     score = toxicity.score(F.col("text"), toxicity_model(spark, base_dir))
     return _judged(documents(spark, base_dir), score, training.fold("doc_id", 5) == 0)
+
+
+# Which parts of the web are crawled whatever their addresses look like.
+URL_RULES = [
+    urls.Rule("net", "/", "block"),
+    urls.Rule("example.net", "/en/", "allow"),
+    urls.Rule("example.com", "/de/", "block"),
+    urls.Rule("org", "/fr/", "allow"),
+]
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES, urls.fit(urls.examples(spark))).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
