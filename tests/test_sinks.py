@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.test_rulelog import COMMANDS, REASONS
 from tripwire.jobs import detection, streams
 from tripwire.schemas import RULE_LOG_SCHEMA
-from tripwire.streaming.sources import files_per_slice, read_stream, stage_in_order
+from tripwire.streaming.sources import read_stream, replay
 
 
 def test_rule_stream_builds_durable_log(spark, tmp_path):
@@ -19,9 +19,8 @@ def test_rule_stream_builds_durable_log(spark, tmp_path):
            .withColumn("author", F.lit("test"))
            .select(*[f.name for f in RULE_LOG_SCHEMA.fields]))
     staged = str(tmp_path / "commands")
-    stage_in_order(log, "seq", 3, staged)
-    source = read_stream(spark, "parquet", RULE_LOG_SCHEMA, staged, maxFilesPerTrigger=files_per_slice(spark))
-    streams.ingest_rule_stream(spark, source, str(tmp_path / "log"), str(tmp_path / "ck"))
+    replay(log, "seq", 3, staged, lambda: streams.ingest_rule_stream(
+        spark, read_stream(spark, "parquet", RULE_LOG_SCHEMA, staged), str(tmp_path / "log"), str(tmp_path / "ck")))
     got = {r["seq"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "log")).collect()}
     assert [got[i + 1] for i in range(len(COMMANDS))] == REASONS
 

@@ -46,12 +46,14 @@ def arrival_millis(alerts: DataFrame, arrival: str) -> Column:
 
 
 def rule_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "arrival_seq",
-                 arrival: str = "recv_ts", as_of: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+                 arrival: str = "recv_ts", as_of: bool = False, extra: Sequence[str] = (),
+                 payload: Optional[str] = None) -> DataFrame:
     """Every match of every rule, from one pass over the alerts.
 
     Matches carry the event columns that measures and folds read.  With
     windowless rules there are also ``_arrival_ms`` and ``_data``: their
-    matches' whole alert, except its arrival time, as JSON without nulls."""
+    matches' whole alert, except its arrival time, as JSON without nulls, or the
+    JSON text in the column ``payload``."""
     texts = []
     for r in rules:
         texts += [m.expr for m in r.measures] + [m.where for m in r.measures]
@@ -64,11 +66,12 @@ def rule_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "arriva
     if as_of or windowless:
         alerts = alerts.withColumn("_arrival_ms", arrival_millis(alerts, arrival))
     if windowless:
-        alerts = alerts.withColumn("_event", event)
+        alerts = alerts.withColumn("_event", event if payload is None else F.col(payload))
         keep += ["_arrival_ms", "_event"]
     matches = fanout(alerts, rules, keep=keep, arrival_ms="_arrival_ms" if as_of else None)
     if windowless:
-        matches = matches.withColumn("_data", F.when(~F.col("windowed"), F.to_json("_event"))).drop("_event")
+        matches = matches.withColumn("_data", F.when(
+            ~F.col("windowed"), F.to_json("_event") if payload is None else F.col("_event"))).drop("_event")
     return matches
 
 

@@ -91,6 +91,6 @@ def epoch_member(v: Column, path: str) -> Column:
     kind = json_kind(v, path)
     text = _get(v, path, "string")
     return (F.when(kind.isin(*_INTEGER_TYPES), _get(v, path, "bigint"))
-            .when(kind.startswith("DECIMAL"), _get(v, path, "decimal(38,9)").try_cast("bigint"))
+            .when(kind.startswith("DECIMAL"), F.substring_index(text, ".", 1).try_cast("bigint"))
             .when(kind.isin("DOUBLE", "FLOAT"), _get(v, path, "double").try_cast("bigint"))
             .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))

@@ -23,14 +23,6 @@ def ingested(spark: SparkSession, base_dir: str) -> DataFrame:
     return cached
 
 
-def forget_rule_log(spark: SparkSession, base_dir: str) -> None:
-    """Drop the cached validation of a rule log, so the next call re-reads it
-    (for a log that is appended while the session runs)."""
-    cached = _INGESTED.pop((id(spark), table_path(base_dir, "rule_log")), None)
-    if cached is not None and cached.sparkSession is spark:
-        cached.unpersist()
-
-
 def active_rules(spark: SparkSession, base_dir: str) -> list:
     return rulelog.collect_rules(rulelog.active(ingested(spark, base_dir)))
 

@@ -186,10 +186,12 @@ def legacy_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("legacy_key", "rule_id", "key", "results"))
 
 
-def wire_value(results: DataFrame) -> DataFrame:
+def wire_value(results: DataFrame, scoped_key: bool = False) -> DataFrame:
     """Results in the original wire format: a JSON object with ruleId, key,
-    startTime, endTime and data (nested)."""
-    payload = F.struct(F.col("rule_id").alias("ruleId"), F.col("key").alias("key"),
+    startTime, endTime and data (nested).  With ``scoped_key`` the key is the
+    original engine's, which ends in the rule id."""
+    key = legacy_key(F.col("rule_id"), F.col("key")) if scoped_key else F.col("key")
+    payload = F.struct(F.col("rule_id").alias("ruleId"), key.alias("key"),
                        F.col("start_ms").alias("startTime"), F.col("end_ms").alias("endTime"),
                        F.parse_json("data").alias("data"))
     return results.select("rule_id", "opener_seq",

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.functions.tolerant import tolerant
 from tripwire.plans.rulelog import Rule
+from tripwire.session import null_on_error
 from tripwire.sources.tables import spread
 
 MATCH_FIELDS = [
@@ -58,11 +60,6 @@ def predicate_sql(rule: Rule, arrival_ms: Optional[str] = None) -> Optional[str]
     return pred
 
 
-def rule_predicate(rule: Rule, arrival_ms: Optional[str] = None) -> Optional[Column]:
-    text = predicate_sql(rule, arrival_ms)
-    return None if text is None else F.expr(text)
-
-
 def _match_struct_sql(rule: Rule) -> str:
     t = f"CAST({quote_name(rule.time_field)} AS BIGINT)" if rule.windowed else "CAST(NULL AS BIGINT)"
     length = str(int(rule.length_ms)) if rule.windowed else "NULL"
@@ -83,7 +80,8 @@ def fanout(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
            arrival_ms: Optional[str] = None, prefilter: Optional[bool] = None) -> DataFrame:
     """One row per (alert, rule version) whose predicate is true.
 
-    NULL predicates count as false.  Output columns: ``keep`` followed by
+    NULL predicates count as false, and so does a predicate that cannot handle a
+    value of the alert.  Output columns: ``keep`` followed by
     rule_id, version, key, t (the rule's time field, NULL for windowless
     rules), windowed and length_ms.  With no rules the result is empty with
     the same columns.  The whole fan-out is generated as one SQL expression,
@@ -98,18 +96,24 @@ def fanout(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[str],
     if not entries:
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in MATCH_FIELDS]
         return alerts.where(F.lit(False)).select(*keep, *nulls)
-    source = alerts
+    with null_on_error(alerts.sparkSession):
+        return _fanned_out(alerts, entries, keep, prefilter)
+
+
+def _fanned_out(alerts: DataFrame, entries: list, keep: list, prefilter: Optional[bool]) -> DataFrame:
+    source, spark = alerts, alerts.sparkSession
+    predicates = [tolerant(spark, p) for _, p in entries]
     if prefilter is None:
         prefilter = len(entries) <= PREFILTER_MAX_RULES
     if prefilter:
-        source = alerts.where(F.expr(" OR ".join(p for _, p in entries)))
+        source = alerts.where(reduce(Column.__or__, predicates))
     # Each predicate becomes its own boolean column of one projection, where
     # Spark evaluates an expression shared by several rules (say, parsing the
     # same JSON column) once per row; the explode then only reads booleans.
     needed = sorted({r.key for r, _ in entries} |
                     {r.time_field for r, _ in entries if r.windowed})
     carried = [c for c in needed if c not in keep]
-    flags = [F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)]
+    flags = [p.alias(f"_p{i}") for i, p in enumerate(predicates)]
     tested = spread(source).select(*keep, *carried, *flags)
     pairs = "explode(array_compact(array(" + ", ".join(
         f"CASE WHEN _p{i} THEN {_match_struct_sql(r)} END" for i, (r, _) in enumerate(entries)) + ")))"
@@ -145,8 +149,9 @@ def with_windowed_time(alerts: DataFrame, rules: Sequence[Rule], keep: Sequence[
     if not entries:
         return alerts.select(*keep, F.lit(None).cast("bigint").alias(out))
     times = sorted({r.time_field for r, _ in entries} - set(keep))
-    flags = spread(alerts).select(*keep, *times,
-                          *[F.expr(p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)])
+    with null_on_error(alerts.sparkSession):
+        flags = spread(alerts).select(*keep, *times, *[
+            tolerant(alerts.sparkSession, p).alias(f"_p{i}") for i, (_, p) in enumerate(entries)])
     terms = [f"CASE WHEN _p{i} THEN CAST({quote_name(r.time_field)} AS BIGINT) END"
              for i, (r, _) in enumerate(entries)]
     top = terms[0] if len(terms) == 1 else "greatest(" + ", ".join(terms) + ")"

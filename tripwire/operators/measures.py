@@ -19,14 +19,17 @@ stays flat as rules are added.
 
 from __future__ import annotations
 
+import zlib
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.functions.tolerant import may_overflow, tolerant
 from tripwire.operators.fanout import quote_name, referenced_columns, sql_string
 from tripwire.plans.rulelog import ExpressionChecker, Rule
+from tripwire.session import null_on_error
 
 _FAMILIES = {"l": "BIGINT", "d": "DOUBLE", "s": "STRING", "b": "BOOLEAN", "v": "VARIANT"}
 
@@ -40,8 +43,12 @@ def value_family(dtype: Optional[T.DataType], op: str) -> str:
         return "d"
     if isinstance(dtype, T.BooleanType) and op not in ("sum", "avg"):
         return "b"
-    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)) and op in ("first", "last"):
-        return "v"
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        if op in ("first", "last"):
+            return "v"
+        if op in ("min", "max", "collect_set") and "map<" not in dtype.simpleString():
+            # Compared as what they are: a family for each nested type.
+            return f"n{zlib.crc32(dtype.simpleString().encode()):08x}"
     return "s"
 
 
@@ -70,8 +77,15 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
     Returns rule_id, version (the opener's), key, opener_seq, start_ms,
     end_ms, close_ms, match_count and data (JSON text of the non-null
     measures by name, ``{}`` when none, or ``{fold name: value}``).
-    ``order`` decides first/last and the fold order.
+    ``order`` decides first/last and the fold order.  A measure is NULL for a
+    match with a value that it cannot handle, and a sum that overflows is NULL.
     """
+    with null_on_error(assigned.sparkSession):
+        return _window_results(assigned, rules, checker, order)
+
+
+def _window_results(assigned: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker,
+                    order: Sequence[str]) -> DataFrame:
     catalog = [r for r in rules if r.windowed]
     ids = {(r.rule_id, r.version): i for i, r in enumerate(catalog)}
     checker.prime([m.expr for r in catalog for m in r.measures] +
@@ -84,31 +98,38 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
                                         for rid, vs in by_rule.items()])
     else:
         ms_sql = "CAST(NULL AS INT)"
+    # Texts with arithmetic are columns of their own, in which it may fail.
+    guarded = {}
+    for r in catalog:
+        for text in [t for m in r.measures for t in (m.expr, m.where) if t and may_overflow(t)]:
+            guarded.setdefault(text, f"_x{len(guarded)}")
     df = assigned.withColumn("_ms", F.expr(ms_sql))
+    if guarded:
+        df = df.withColumns({c: tolerant(df.sparkSession, t) for t, c in guarded.items()})
     ordering_sql = "named_struct(" + ", ".join(f"'{c}', {quote_name(c)}" for c in order) + ")"
 
     width = max([len(r.measures) for r in catalog] + [0])
     families = {}
     slot_cols = []
     for j in range(width):
-        quals, vals = [], {f: [] for f in _FAMILIES}
+        quals, vals = [], {}
         for r in catalog:
             if j >= len(r.measures):
                 continue
             m = r.measures[j]
             i = ids[(r.rule_id, r.version)]
-            q = f"(({m.expr}) IS NOT NULL)"
-            if m.where:
-                q += f" AND coalesce(({m.where}), false)"
+            expr, where = guarded.get(m.expr, m.expr), guarded.get(m.where, m.where)
+            q = f"(({expr}) IS NOT NULL)"
+            if where:
+                q += f" AND coalesce(({where}), false)"
             quals.append((i, q))
             fam = value_family(checker.value_type(m.expr), m.op)
             families[(i, j)] = fam
-            vals[fam].append((i, f"to_variant_object({m.expr})" if fam == "v"
-                              else f"CAST(({m.expr}) AS {_FAMILIES[fam]})"))
+            vals.setdefault(fam, []).append((i, f"to_variant_object({expr})" if fam == "v" else f"({expr})"
+                                             if fam not in _FAMILIES else f"CAST(({expr}) AS {_FAMILIES[fam]})"))
         slot_cols.append(F.expr(_case_sql(quals)).alias(f"_w{j}"))
         for fam, branches in vals.items():
-            if branches:
-                slot_cols.append(F.expr(_case_sql(branches)).alias(f"_m{j}{fam}"))
+            slot_cols.append(F.expr(_case_sql(branches)).alias(f"_m{j}{fam}"))
 
     folds = [r for r in catalog if r.fold is not None and not r.measures]
     fold_cols = []
@@ -137,7 +158,7 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
             m = f"CASE WHEN _w{j} THEN _m{j}{fam} END"
             name = f"_{op}{j}{fam}"
             if op in ("sum", "min", "max", "avg"):
-                aggs.append(f"{op}({m}) AS {name}")
+                aggs.append(f"{'try_sum' if op == 'sum' else op}({m}) AS {name}")
             elif op == "first":
                 aggs.append(f"min_by(_m{j}{fam}, CASE WHEN _w{j} THEN _ord END) AS {name}")
             elif op == "last":
@@ -150,13 +171,14 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
     grouped = prepared.groupBy("rule_id", "key", "opener_seq", "opener_version", "start_ms",
                                "end_ms", "close_ms", "_ms").agg(*[F.expr(a) for a in aggs])
 
-    data_branches = []
+    data_branches, folded = [], {}
     for r in catalog:
         i = ids[(r.rule_id, r.version)]
         if r.fold is not None and not r.measures:
             value = (f"aggregate(transform(array_sort(_folded), x -> x.e), {r.fold.init}, "
                      f"(acc, e) -> {r.fold.step})")
-            data_branches.append((i, f"to_json(named_struct({sql_string(r.fold.name)}, {value}))"))
+            folded[f"_f{i}"] = tolerant(grouped.sparkSession, f"CASE WHEN _ms = {i} THEN {value} END")
+            data_branches.append((i, f"to_json(named_struct({sql_string(r.fold.name)}, _f{i}))"))
             continue
         entries = []
         for j, m in enumerate(r.measures):
@@ -167,11 +189,12 @@ def window_results(assigned: DataFrame, rules: Sequence[Rule], checker: Expressi
                 value = f"CASE WHEN size(_collect_set{j}{fam}) > 0 THEN _collect_set{j}{fam} END"
             else:
                 value = f"_{m.op}{j}{fam}"
-            entries.append(f"named_struct('k', {sql_string(m.name)}, 'v', CAST({value} AS VARIANT))")
+            as_variant = f"to_variant_object({value})" if fam.startswith("n") else f"CAST({value} AS VARIANT)"
+            entries.append(f"named_struct('k', {sql_string(m.name)}, 'v', {as_variant})")
         data_branches.append(
             (i, "to_json(map_from_entries(filter(array(" + ", ".join(entries) +
              "), x -> x.v IS NOT NULL)))" if entries else "'{}'"))
     data = F.expr(_case_sql(data_branches))
-    return grouped.select("rule_id", F.col("opener_version").alias("version"), "key", "opener_seq",
+    return (grouped.withColumns(folded) if folded else grouped).select("rule_id", F.col("opener_version").alias("version"), "key", "opener_seq",
                           "start_ms", "end_ms", "close_ms", "match_count",
                           data.cast("string").alias("data"))

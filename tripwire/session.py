@@ -20,8 +20,8 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        # Only a session without a configured folder (a local run or a test)
-        # gets one of its own; clusters name a shared folder.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="tripwire-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -44,7 +44,8 @@ def null_on_error(spark: SparkSession):
     """Build expressions so that a value they cannot handle gives NULL.
 
     Under ANSI rules a single text that is no number would fail a pass over all
-    alerts and rules.  Expressions keep the setting they were built with."""
+    alerts and rules.  Expressions keep the setting they were built with.  Whole
+    numbers still wrap around; see :mod:`tripwire.functions.tolerant`."""
     key = "spark.sql.ansi.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
