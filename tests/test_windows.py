@@ -4,12 +4,14 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tripwire import engine
 from tripwire.jobs.common import alerts
-from tripwire.operators.anchored import arrival_segments, assign_windows, hot_groups
+from tripwire.operators.anchored import assign_windows, hot_groups
+from tripwire.operators.blocks import leaving_windows
 from tripwire.plans.rulelog import Measure, Rule
 from tripwire.streaming.incremental import IncrementalDetector
 
@@ -150,10 +152,42 @@ def test_arrival_hot_split_matches_model(spark):
         df, "arrival", hot=hot).collect()}
     assert plain == want
     assert split == want
-    staged = df.withColumn("_v", F.col("wm")).withColumn(
-        "_thr", F.greatest(F.floor((F.col("t") + 60000) / 1000) * 1000, F.col("wm") + 1))
-    segments = arrival_segments(staged).where("key = 'hot'").select("_seg").distinct().count()
-    assert segments >= 5
+
+
+@pytest.mark.parametrize("mode", ["event_time", "arrival"])
+@pytest.mark.parametrize("lengths", [(7000,), (300, 7000, 40_000)])
+def test_keys_without_pauses_are_scanned_in_blocks(spark, mode, lengths):
+    """One key has a match every few ms, so that no gap separates its windows."""
+    rnd = random.Random(5)
+    rows, top = [], None
+    for i in range(5000):
+        t = i * 37 + rnd.randint(0, 900)
+        key = ["hot", None, "hot", "warm"][i % 4] if i % 50 else f"k{i % 7}"
+        rows.append((i, 1, 1 + i % len(lengths), key, t, lengths[i % len(lengths)], None if top is None else top - 35))
+        top = t if top is None else max(top, t)
+    df = spark.createDataFrame(rows, "seq BIGINT, rule_id INT, version BIGINT, key STRING, t BIGINT, "
+                                     "length_ms BIGINT, wm BIGINT").repartition(3)
+    fields = ["seq", "opener_seq", "opener_version", "start_ms", "end_ms", "close_ms"]
+    found = lambda assigned: sorted(tuple(r) for r in assigned.select(*fields).collect())
+    blocks = assign_windows(df, mode, hot=hot_groups(df, 1000), block_rows=170)
+    assert "_blk" not in blocks.columns
+    assert found(blocks) == found(assign_windows(df, mode))
+    if len(lengths) == 1 and mode == "event_time":
+        assert {r[0]: r[1] for r in found(blocks)} == _brute_force([(r[0], r[3], r[4]) for r in rows], 7000)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_leaving_windows_equal_a_walk(seed):
+    rnd = random.Random(seed)
+    v = np.sort([rnd.randint(0, 60) for _ in range(rnd.randint(1, 40))])
+    thr = v + np.array([rnd.choice([1, 5, 30]) for _ in v])
+    upto, opener = leaving_windows(v, thr)
+    for x in range(-1, 70):
+        i, last = int(np.searchsorted(v, x)), None
+        while i < len(v):
+            last, i = i, int(np.searchsorted(v, thr[i]))
+        j = int(np.searchsorted(upto, x))
+        assert (int(opener[j]) if j < len(upto) else None) == last
 
 
 def test_rule_failing_at_run_time_is_skipped(spark):

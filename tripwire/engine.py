@@ -102,11 +102,10 @@ def windowed_matches(alerts: DataFrame, rules: Sequence[Rule], *, seq: str = "ar
                         as_of=as_of, extra=extra)
 
 
-def window_rows(timed: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker, *,
-                seq: str = "arrival_seq", mode: str = "event_time",
-                delay_ms: int = DEFAULT_DELAY_MS, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Windows from stored windowed matches whose time is not NULL; see
-    :func:`evaluate`."""
+def assigned_matches(timed: DataFrame, *, seq: str = "arrival_seq", mode: str = "event_time",
+                     delay_ms: int = DEFAULT_DELAY_MS, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Windowed matches whose time is not NULL, each with its window.  ``timed`` is
+    read several times."""
     hot = staged(hot_groups(timed, hot_rows), "hot")
     if hot.isEmpty():
         hot = None
@@ -115,12 +114,15 @@ def window_rows(timed: DataFrame, rules: Sequence[Rule], checker: ExpressionChec
         if hot is not None:
             # Splitting reads these rows several times.
             timed = staged(timed, "watermarked")
-        order = (seq,)
-    else:
-        order = ("t", seq)
-    assigned = assign_windows(timed, mode, seq=seq, hot=hot,
-                              max_length_sql=None if hot is None else max_length_sql(rules))
-    return window_results(assigned, rules, checker, order=order, seq=seq)
+    return assign_windows(timed, mode, seq=seq, hot=hot)
+
+
+def window_rows(timed: DataFrame, rules: Sequence[Rule], checker: ExpressionChecker, *,
+                seq: str = "arrival_seq", mode: str = "event_time",
+                delay_ms: int = DEFAULT_DELAY_MS, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Windows from windowed matches whose time is not NULL; see :func:`evaluate`."""
+    assigned = assigned_matches(timed, seq=seq, mode=mode, delay_ms=delay_ms, hot_rows=hot_rows)
+    return window_results(assigned, rules, checker, order=(seq,) if mode == "arrival" else ("t", seq), seq=seq)
 
 
 def max_length_sql(rules: Sequence[Rule]) -> Optional[str]:
@@ -142,9 +144,9 @@ def evaluate(alerts: DataFrame, rules: Sequence[Rule], mode: str = "event_time",
              hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Run ``rules`` over ``alerts``.
 
-    With windowed rules, the matches are computed by the call itself and kept
-    in the session's shared working folder.  Keys with at least ``hot_rows``
-    matches of a rule are scanned in several tasks where their matches pause.
+    Where a windowed rule shares the pass with others, the matches are computed by
+    the call itself and kept in the session's shared working folder.  Keys with at
+    least ``hot_rows`` matches of a rule are scanned by several tasks.
 
     ``seq`` names the arrival-sequence column (unique per alert), ``arrival``
     the arrival-time column.  With ``as_of`` each rule version only sees
@@ -167,8 +169,9 @@ def _evaluate(alerts, rules, mode, seq, arrival, as_of, delay_ms, schema, hot_ro
     if not rules:
         return spark.createDataFrame([], result_type(mode))
     matches = rule_matches(alerts, rules, seq=seq, arrival=arrival, as_of=as_of)
-    if windowed:
-        # Both paths, the hot groups and the watermark all read the matches.
+    if windowed and len(rules) > 1:
+        # Both paths, the hot groups and the watermark all read the matches.  Those
+        # of a single rule are found again by a narrow scan with its filter pushed.
         matches = staged(matches, "matches")
     fire_ms = (F.floor(F.col("end_ms") / 1000).cast("bigint") * 1000).alias("fire_ms")
     parts = []

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tripwire import engine
 from tripwire.jobs.common import active_rules, alerts, ingested, versioned_rules
-from tripwire.operators.anchored import assign_windows, gap_segments
+from tripwire.operators.anchored import gap_segments
 from tripwire.operators.fanout import fanout, with_windowed_time
 from tripwire.operators.watermark import with_watermark
 from tripwire.plans import rulelog
 from tripwire.schemas import DEFAULT_DELAY_MS
+from tripwire.session import staged
 
 
 def rule_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,10 +106,7 @@ def write_results(results: DataFrame, path: str, mode: str = "append") -> None:
 def _assigned(spark: SparkSession, base_dir: str, rules: list, mode: str = "event_time",
               as_of: bool = False, extra=()) -> DataFrame:
     matches = engine.windowed_matches(alerts(spark, base_dir), rules, as_of=as_of, extra=extra)
-    timed = matches.where(F.col("t").isNotNull())
-    if mode == "arrival":
-        timed = with_watermark(timed, "t", "arrival_seq")
-    return assign_windows(timed, mode, seq="arrival_seq")
+    return engine.assigned_matches(staged(matches.where(F.col("t").isNotNull()), "matches"), mode=mode)
 
 
 def window_membership(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,9 +302,8 @@ def window_burst_rank(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
 def hot_key_runs(spark: SparkSession, base_dir: str, min_matches: int = 100) -> DataFrame:
     """Per active windowed rule and key with at least ``min_matches``
     matches: how many independent runs (cut at gaps of at least the window
-    length) its matches form, and the largest run.  A run is scanned by one
-    task, so the largest run bounds how far a hot key's window scan can be
-    spread over the cluster."""
+    length) its matches form, and the largest run: how long a source keeps
+    going without a pause."""
     rules = [r for r in active_rules(spark, base_dir) if r.windowed]
     matches = engine.windowed_matches(alerts(spark, base_dir), rules).where(F.col("t").isNotNull())
     runs = gap_segments(matches, engine.max_length_sql(rules))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tripwire import engine
 from tripwire.functions.network import register as register_network
 from tripwire.jobs.common import alerts
-from tripwire.operators.anchored import assign_windows
 from tripwire.plans.rulelog import Fold, Measure, Rule
 
 WINDOW_COLUMNS = ["key", "opener_seq", "start_ms", "end_ms", "match_count"]
@@ -134,7 +133,7 @@ def port_scan_windows_approx(spark: SparkSession, base_dir: str, rsd: float = 0.
     state per window stays a fixed-size sketch however many ports arrive."""
     rule = Rule(1, 1, "src_ip", "rule_name = 'port scan'", 5, "event_ms")
     matches = engine.windowed_matches(alerts(spark, base_dir), [rule], extra=["dst_port"])
-    assigned = assign_windows(matches.where(F.col("t").isNotNull()), seq="arrival_seq")
+    assigned = engine.assigned_matches(matches.where(F.col("t").isNotNull()))
     return (assigned.groupBy("key", "opener_seq", "start_ms", "end_ms")
             .agg(F.count(F.lit(1)).alias("match_count"),
                  F.approx_count_distinct("dst_port", rsd).cast("double").alias("distinct_ports_est"))

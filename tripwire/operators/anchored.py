@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.operators.watermark import group_prefix_max
+from tripwire.operators.blocks import BLOCK_ROWS, ENTERING, in_blocks
 
 # Columns appended to every assigned match.
 ASSIGNED_FIELDS = [
@@ -67,8 +67,11 @@ def assign_batches(batches, names, due_at=False):
     whether the row's window closes at or before ``due_at`` (never when it
     is None).  Computing it here keeps changing thresholds out of generated
     code, so repeated runs reuse compiled stages.
+
+    Rows may have a block in ``_blk``: blocks of a key are scanned apart, each from
+    the window that enters it (see :mod:`tripwire.operators.blocks`).
     """
-    carry = None  # (rule_id, key, opener_seq, opener_version, start, end, close)
+    carry = None  # (group, (opener_seq, opener_version, start, end, close))
     for rb in batches:
         n = rb.num_rows
         if n == 0:
@@ -97,6 +100,15 @@ def assign_batches(batches, names, due_at=False):
             v = _np(v_arr)
 
         same = _same_group(rid, key)
+        inside = np.zeros((len(ENTERING), n), np.int64)  # The window that enters each row's group.
+        entered = np.zeros(n, bool)
+        block = None
+        if "_blk" in rb.schema.names:
+            block = _np(pc.fill_null(rb.column("_blk"), -1))
+            same &= block[1:] == block[:-1]
+            inside = np.array([_np(pc.fill_null(rb.column(c), 0)) for c in ENTERING])
+            entered = _np(pc.is_valid(rb.column(ENTERING[0])), bool)
+        group = lambda i: (int(rid[i]), key[i].as_py(), None if block is None else int(block[i]))
         new_group = np.ones(n, dtype=bool)
         new_group[1:] = ~same
         starts = np.flatnonzero(new_group)
@@ -109,27 +121,32 @@ def assign_batches(batches, names, due_at=False):
         offset = gid * (len(values) + 1)
         nxt = np.searchsorted(ranks[:n] + offset, ranks[n:] + offset, side="left")
 
+        ends = np.append(starts[1:], n)
+        if carry is not None and carry[0] == group(0):
+            inside[:, :ends[0]] = np.array(carry[1])[:, None]
+            entered[:ends[0]] = True
+        # Where the first window of a group opens that another one enters.
+        first = {int(a): int(a + np.searchsorted(v[a:b], inside[-1, a])) for a, b in zip(starts, ends) if entered[a]}
+
         is_opener = np.zeros(n, dtype=bool)
         i = 0
-        if carry is not None and carry[0] == rid[0] and carry[1] == key[0].as_py():
-            g0_end = starts[1] if len(starts) > 1 else n
-            i = int(np.searchsorted(v[:g0_end], carry[6], side="left"))
         while i < n:
+            opens = first.get(i, i)
+            if opens > i:
+                # The entering window takes the rows before; it may take them all.
+                first.pop(i)
+                i = opens
+                if i in ends:
+                    continue
             is_opener[i] = True
             i = int(nxt[i])
 
         idx = np.maximum.accumulate(np.where(is_opener, np.arange(n), -1))
-        carried = idx < 0
+        carried = idx < starts[gid]
         j = np.where(carried, 0, idx)
-        opener_seq = np.where(carried, carry[2] if carry else 0, seq[j])
-        opener_ver = np.where(carried, carry[3] if carry else 0, ver[j])
-        start = np.where(carried, carry[4] if carry else 0, t[j])
-        end = np.where(carried, carry[5] if carry else 0, t[j] + length[j])
-        close = np.where(carried, carry[6] if carry else 0, thr[j])
-        last = int(idx[-1])
-        if last >= 0:
-            carry = (int(rid[last]), key[last].as_py(), int(seq[last]), int(ver[last]),
-                     int(t[last]), int(t[last] + length[last]), int(thr[last]))
+        opened = (seq[j], ver[j], t[j], t[j] + length[j], thr[j])
+        opener_seq, opener_ver, start, end, close = (np.where(carried, old, new) for old, new in zip(inside, opened))
+        carry = (group(n - 1), [int(x[-1]) for x in (opener_seq, opener_ver, start, end, close)])
         extra = [pa.array(a, pa.int64()) for a in (opener_seq, opener_ver, start, end, close)]
         extra_names = [f.name for f in ASSIGNED_FIELDS]
         if due_at is not False:
@@ -168,8 +185,8 @@ def gap_segments(matches: DataFrame, max_length_sql: str, *, rule_id: str = "rul
     return with_b.join(runs, cond, "inner").drop("_r", "_k", "_bb", "_b", "_lmax")
 
 
-# A (rule, key) with at least this many matches is cut at window-length gaps
-# before the scan; lighter groups are scanned whole.
+# A (rule, key) with at least this many matches is cut into blocks before the
+# scan; lighter groups are scanned whole.
 HOT_GROUP_ROWS = 100_000
 
 
@@ -180,46 +197,19 @@ def hot_groups(matches: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_rows).drop("_n"))
 
 
-def arrival_segments(matches: DataFrame, *, rule_id: str = "rule_id", key: str = "key",
-                     seq: str = "seq") -> DataFrame:
-    """Add ``_seg`` for arrival mode: the arrival sequence of the last match,
-    at or before each match, that certainly opens a window.
-
-    A match opens a window for sure when its watermark (``_v``) reaches the
-    threshold (``_thr``) of every earlier match of its group: whichever of
-    them opened the window still open, that window has closed.  Both running
-    maxima are computed in blocks of arrival sequence (see
-    :func:`tripwire.operators.watermark.group_prefix_max`), so no task holds
-    a whole group.
-    """
-    groups = [rule_id, key]
-    with_m = group_prefix_max(matches, groups, seq, "_thr", "_mthr")
-    marked = with_m.withColumn(
-        "_bseq", F.when(F.col("_mthr").isNull() | (F.col("_v") >= F.col("_mthr")), F.col(seq)))
-    return group_prefix_max(marked, groups, seq, "_bseq", "_seg", inclusive=True) \
-        .drop("_mthr", "_bseq")
-
-
-def split_hot_groups(matches: DataFrame, hot: DataFrame, max_length_sql: Optional[str], *,
-                     rule_id: str = "rule_id", key: str = "key", t: str = "t", seq: str = "seq",
-                     mode: str = "event_time") -> DataFrame:
-    """Add ``_seg`` for the matches of the groups in ``hot`` (see
-    :func:`hot_groups`), NULL for all others."""
-    in_hot = (F.col(rule_id) == F.col("_hrule")) & F.col(key).eqNullSafe(F.col("_hkey"))
-    hot_rows = matches.join(hot, in_hot, "left_semi")
-    if mode == "arrival":
-        heavy = arrival_segments(hot_rows, rule_id=rule_id, key=key, seq=seq)
-    else:
-        heavy = gap_segments(hot_rows, max_length_sql, rule_id=rule_id, key=key, t=t)
-    light = matches.join(hot, in_hot, "left_anti").withColumn("_seg", F.lit(None).cast("bigint"))
-    return light.unionByName(heavy)
+def split_hot_groups(matches: DataFrame, hot: DataFrame, names: dict, order: str, block_rows: int) -> DataFrame:
+    """Cut the groups in ``hot`` (see :func:`hot_groups`) into blocks."""
+    in_hot = (F.col(names["rule_id"]) == F.col("_hrule")) & F.col(names["key"]).eqNullSafe(F.col("_hkey"))
+    light = matches.join(hot, in_hot, "left_anti")
+    return in_blocks(matches.join(hot, in_hot, "left_semi"), names, order, block_rows).unionByName(
+        light, allowMissingColumns=True)
 
 
 def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str = "rule_id",
                    key: str = "key", t: str = "t", seq: str = "seq", length: str = "length_ms",
                    version: str = "version", wm: str = "wm",
                    max_length_sql: Optional[str] = None, hot: Optional[DataFrame] = None,
-                   due_at=False) -> DataFrame:
+                   due_at=False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Assign every match to its anchored window.
 
     ``matches`` holds one row per (rule, alert) match with a non-null time
@@ -232,9 +222,9 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
     spans partitions, so the aggregation after it combines per window
     map-side.  In event-time mode, ``max_length_sql`` (the longest window
     length of each row's rule, as SQL) lets keys be cut at gaps of at least
-    that length and their runs spread over tasks: every key, or only the
-    groups in ``hot``.  In arrival mode, groups in ``hot`` are cut at matches
-    that certainly open a window.  Results are the same either way.
+    that length and their runs spread over tasks.  The groups in ``hot`` are cut
+    into blocks of ``block_rows`` matches, whether they pause or not; this reads
+    ``matches`` several times.  Results are the same either way.
     """
     if mode == "event_time":
         prepared = matches.withColumn("_v", F.col(t)).withColumn("_thr", F.col(t) + F.col(length))
@@ -250,9 +240,9 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
              "seq": seq, "version": version}
     spread = [rule_id, key]
     if hot is not None:
-        prepared = split_hot_groups(prepared, hot, max_length_sql, rule_id=rule_id, key=key, t=t,
-                                    seq=seq, mode=mode)
-        spread.append("_seg")
+        prepared = split_hot_groups(prepared, hot, names, seq, block_rows)
+        spread.append("_blk")
+        order.insert(2, "_blk")
     elif mode == "event_time" and max_length_sql is not None:
         prepared = gap_segments(prepared, max_length_sql, rule_id=rule_id, key=key, t=t)
         spread.append("_seg")
@@ -260,4 +250,4 @@ def assign_windows(matches: DataFrame, mode: str = "event_time", *, rule_id: str
     out_schema = T.StructType(prepared.schema.fields + added)
     arranged = prepared.repartition(*spread).sortWithinPartitions(*order)
     assigned = arranged.mapInArrow(lambda it: assign_batches(it, names, due_at), out_schema)
-    return assigned.drop("_v", "_thr", "_seg")
+    return assigned.drop("_v", "_thr", "_seg", "_blk", *ENTERING)

@@ -38,33 +38,3 @@ def with_watermark(df: DataFrame, t: str, seq: str, delay_ms: int = DEFAULT_DELA
     return (blocked.join(prefix, "_blk", "left")
             .withColumn(out, F.greatest(F.col("_before"), F.max(t).over(inside)) - F.lit(delay_ms + 1))
             .drop("_blk", "_before"))
-
-
-def group_prefix_max(df: DataFrame, groups, order: str, value: str, out: str,
-                     inclusive: bool = False,
-                     block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Add ``out`` = max ``value`` over the rows of the same ``groups`` whose
-    ``order`` is smaller (or equal, with ``inclusive``).
-
-    Like :func:`with_watermark`, rows are cut into fixed-width blocks of
-    ``order`` so that no task holds a whole group: each block contributes its
-    maximum to a small per-group table (one row per block), whose exclusive
-    prefix is joined back, and a window partitioned by group and block
-    finishes the job.  Group columns may be NULL (NULL is its own group).
-    """
-    groups = list(groups)
-    blocked = df.withColumn("_pblk", F.floor(F.col(order) / F.lit(block_width)).cast("bigint"))
-    per_block = blocked.groupBy(*groups, "_pblk").agg(F.max(value).alias("_pmax"))
-    prior = Window.partitionBy(*groups).orderBy("_pblk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_block.select(*[F.col(g).alias(f"_pg{i}") for i, g in enumerate(groups)],
-                              F.col("_pblk").alias("_pb"),
-                              F.max("_pmax").over(prior).alias("_pbefore"))
-    cond = blocked["_pblk"] == prefix["_pb"]
-    for i, g in enumerate(groups):
-        cond = cond & blocked[g].eqNullSafe(prefix[f"_pg{i}"])
-    joined = blocked.join(prefix, cond, "left").drop("_pb", *[f"_pg{i}" for i in range(len(groups))])
-    upper = 0 if inclusive else -1
-    inside = (Window.partitionBy(*groups, "_pblk").orderBy(order)
-              .rangeBetween(Window.unboundedPreceding, upper))
-    return (joined.withColumn(out, F.greatest(F.col("_pbefore"), F.max(value).over(inside)))
-            .drop("_pblk", "_pbefore"))
