@@ -25,12 +25,12 @@ def rule_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per active rule: matches, the path they take and windowed matches
-    without an event time (those never reach a window)."""
-    rules = active_rules(spark, base_dir)
-    hits = (fanout(alerts(spark, base_dir), rules, keep=["arrival_seq"])
-            .groupBy("rule_id")
-            .agg(F.count(F.lit(1)).alias("matches"),
-                 F.count_if(F.col("windowed") & F.col("t").isNull()).alias("no_time")))
+    without an event time.  Those never reach a window and are written to a
+    reject table."""
+    found = staged(fanout(alerts(spark, base_dir), active_rules(spark, base_dir), keep=["arrival_seq"]), "matches")
+    staged(untimed(found), "time-rejects")
+    hits = found.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(F.col("windowed") & F.col("t").isNull()).alias("no_time"))
     catalog = rulelog.active(ingested(spark, base_dir)).select(
         "rule_id", "version",
         F.when(F.col("window_minutes").isNotNull(), F.lit("window")).otherwise(F.lit("alert"))
@@ -41,12 +41,14 @@ def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("no_time", F.lit(0)).cast("bigint").alias("no_time")))
 
 
+def untimed(matches: DataFrame) -> DataFrame:
+    """Windowed matches whose time field is NULL: no window can hold them."""
+    return matches.where(F.col("windowed") & F.col("t").isNull()).select("rule_id", "version", "arrival_seq", "key")
+
+
 def time_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Windowed matches whose time field is NULL: they cannot be placed in a
-    window, so a job writes them to a reject table instead."""
-    return (fanout(alerts(spark, base_dir), active_rules(spark, base_dir), keep=["arrival_seq"])
-            .where(F.col("windowed") & F.col("t").isNull())
-            .select("rule_id", "version", "arrival_seq", "key"))
+    """Windowed matches of the active rules without an event time."""
+    return untimed(fanout(alerts(spark, base_dir), active_rules(spark, base_dir), keep=["arrival_seq"]))
 
 
 def passthrough_alert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,11 +100,6 @@ def alert_rule_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame
                            as_of=True)
 
 
-def write_results(results: DataFrame, path: str, mode: str = "append") -> None:
-    """Write detection results to a Parquet table."""
-    results.write.mode(mode).parquet(path)
-
-
 def _assigned(spark: SparkSession, base_dir: str, rules: list, mode: str = "event_time",
               as_of: bool = False, extra=()) -> DataFrame:
     matches = engine.windowed_matches(alerts(spark, base_dir), rules, as_of=as_of, extra=extra)
@@ -272,11 +269,6 @@ def multi_rule_pack(spark: SparkSession, base_dir: str) -> DataFrame:
         "rule_id", "key", "opener_seq", "start_ms", "end_ms", "match_count", "data")
 
 
-def write_time_rejects(spark: SparkSession, base_dir: str, path: str) -> None:
-    """Append windowed matches without an event time to a reject table."""
-    time_rejects(spark, base_dir).write.mode("append").parquet(path)
-
-
 def top_windows(windows: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
     """The ``k`` largest windows per rule (most matches, then earliest
     opener), ranked.  Two phases keep a rule with millions of windows from

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from tripwire import engine
 from tripwire.jobs.common import active_rules
 from tripwire.operators.fanout import fanout
 from tripwire.plans.rulelog import validate_rules
+from tripwire.session import staged, working_dir
 from tripwire.sources import messages as msg
 from tripwire.sources.tables import read_alert_messages
 
@@ -34,10 +37,12 @@ def message_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_message_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed alert table landed from the messages (rejects go to the
-    quarantine; see :func:`tripwire.sources.messages.write_landing`)."""
-    landed, _ = msg.land(read_alert_messages(spark, base_dir))
-    return landed.select("ingest_seq", "topic", "msg_ts", "event_ms", "src_ip", "dst_ip", "city",
+    """The typed alert table landed from the messages; rejects go to a quarantine
+    table beside it."""
+    folder = working_dir(spark, "landing")
+    landed, quarantine = os.path.join(folder, "landed"), os.path.join(folder, "quarantine")
+    msg.write_landing(read_alert_messages(spark, base_dir), landed, quarantine)
+    return spark.read.parquet(landed).select("ingest_seq", "topic", "msg_ts", "event_ms", "src_ip", "dst_ip", "city",
                          "rule_name", "equipment", "severity", "dst_port", "user_name")
 
 
@@ -54,17 +59,24 @@ def message_rule_split(spark: SparkSession, base_dir: str) -> tuple:
     return validate_rules(spark, active_rules(spark, base_dir), events.schema)
 
 
+def skipped_table(spark: SparkSession, skipped: list) -> DataFrame:
+    """Rules that cannot run on messages, with the reason."""
+    return spark.createDataFrame([(r.rule_id, r.version, why) for r, why in skipped],
+                                 "rule_id INT, version BIGINT, reason STRING")
+
+
 def skipped_message_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active rules that need fields the messages lack, with the reason."""
     _, skipped = message_rule_split(spark, base_dir)
-    return spark.createDataFrame([(r.rule_id, r.version, why) for r, why in skipped],
-                                 "rule_id INT, version BIGINT, reason STRING")
+    return skipped_table(spark, skipped)
 
 
 def message_rule_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The active rules over the archive of decoded messages; rules needing
-    fields the messages lack yield nothing and are reported as skipped."""
-    runnable, _ = message_rule_split(spark, base_dir)
+    fields the messages lack yield nothing and are written to a table of skipped
+    rules with the reason."""
+    runnable, skipped = message_rule_split(spark, base_dir)
+    staged(skipped_table(spark, skipped), "skipped-rules")
     return engine.evaluate(message_events(spark, base_dir), runnable, seq="ingest_seq",
                            arrival="msg_ts")
 

@@ -43,10 +43,3 @@ def rule_version_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 def rules_as_of(spark: SparkSession, base_dir: str, at_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """The rule set in force at a chosen instant."""
     return rulelog.as_of(ingested(spark, base_dir), at_ms).select(*RULE_SET_COLUMNS)
-
-
-def write_rule_set(rule_set: DataFrame, path: str) -> None:
-    """Store the current rule set as a table with one row per rule id; each
-    write replaces the previous set, so a replaced id keeps only its newest
-    definition."""
-    rule_set.write.mode("overwrite").parquet(path)

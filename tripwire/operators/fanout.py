@@ -122,6 +122,20 @@ def _fanned_out(alerts: DataFrame, entries: list, keep: list, prefilter: Optiona
             .select(*keep, *[F.col("_m." + f.name).alias(f.name) for f in MATCH_FIELDS]))
 
 
+def rule_sets(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(rules, alerts): every set of rules that some alert matches, as a sorted array
+    of rule ids, with the number of its alerts.  Rules need ids of their own.
+
+    Alerts that match the same rules are counted together before the shuffle, which
+    carries sets instead of matches."""
+    with null_on_error(alerts.sparkSession):
+        hits = [F.when(tolerant(alerts.sparkSession, f"({r.filter})"), F.lit(r.rule_id))
+                for r in sorted(rules, key=lambda r: r.rule_id)]
+        found = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<int>")
+        sets = spread(alerts).select(found.alias("rules"))
+    return sets.where(F.size("rules") > 0).groupBy("rules").agg(F.count("*").alias("alerts"))
+
+
 def referenced_columns(texts: Sequence[Optional[str]], columns: Sequence[str]) -> list:
     """Event columns an expression text may refer to (a safe superset)."""
     out = []
