@@ -124,7 +124,9 @@ def similarity(a, b):
     return both / every if every else 0
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize("tile_rows", [256, 4])
+def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch, tile_rows):
+    monkeypatch.setattr(neardup, "TILE_ROWS", tile_rows)
     chain = [invented(7, 100).split()]
     for i in range(6):
         chain.append([*chain[-1][:i * 9], f"new{i}", *chain[-1][i * 9 + 1:]])
@@ -147,6 +149,16 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert all(r.class_size == sizes.count(r.class_id) for r in got.values())
 
 
+def test_shared_keys_are_counted_in_pieces(monkeypatch):
+    monkeypatch.setattr(neardup, "COLUMNS", 7)
+    draw = np.random.default_rng(3)
+    sets = [draw.choice(90, n, replace=False).astype(np.int32) for n in (0, 1, 40, 90, 60, 2)]
+    got = neardup.shared_counts(sets)
+    pairs = [(i, j) for i in range(len(sets)) for j in range(len(sets)) if i != j]
+    assert [got[p] for p in pairs] == [len(set(sets[i]) & set(sets[j])) for i, j in pairs]
+    assert neardup.shared_counts([np.array([1]), np.array([2])])[0, 1] == 0
+
+
 def test_kept_darts_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(2)
     keys = rng.integers(0, 2**63, 300).astype(np.uint64)

@@ -8,16 +8,22 @@ probability equal to their weighted Jaccard similarity.  Only about k log k dart
 per document are thrown, however long it is.
 
 Documents that agree in a whole band of coordinates are compared by their
-shingles, and classes are the connected components of the pairs that pass.
+shingles, and classes are the connected components of the pairs that pass.  First
+each document meets one other of its bands, which settles most.  Bands that still
+hold several classes are then compared in tiles: a task counts the shingles that each
+two documents of a tile share by matrix products, and only returns links that join
+classes, so that a large group costs no row for each of its pairs.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
@@ -28,6 +34,9 @@ WORDS, SIMILARITY = 5, 0.8
 #: 25 bands of 5 coordinates miss a pair of similarity 0.8 once in 20,000.
 BANDS, ROWS = 25, 5
 
+#: Documents compared at once, shingles counted at once, and rows of a task's call.
+TILE_ROWS, COLUMNS, CALL_ROWS = 256, 8192, 1024
+
 
 def mixed(x: np.ndarray, salt: int) -> np.ndarray:
     """A 64-bit hash of 64-bit values."""
@@ -141,16 +150,67 @@ def _sets(words: int):
     return run
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many keys each two different sets have in common."""
+    owner, keys = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+    order = np.argsort(keys, kind="stable")
+    owner, keys = owner[order], keys[order]
+    alike = keys[1:] == keys[:-1]
+    repeated = np.append(alike, False) | np.append(False, alike)
+    owner, keys = owner[repeated], keys[repeated]
+    column = np.cumsum(np.append(0, keys[1:] != keys[:-1])) if len(keys) else keys
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(keys) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), column[b - 1] - start + 1), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _joining_links(similarity: float):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for places in rows.groupby("tile", sort=False).indices.values():
+            ids, roots = (rows[c].to_numpy()[places] for c in ("id", "root"))
+            sets = [rows["keys"].iat[i] for i in places]
+            size, both = np.array([len(x) for x in sets]), shared_counts(sets)
+            near = both >= similarity * (size[:, None] + size - both)
+            i, j = np.nonzero(near & (roots[:, None] < roots))
+            # One link for each two classes, and none that closes a circle.
+            _, once = np.unique(np.stack([roots[i], roots[j]]), axis=1, return_index=True)
+            parent = {r: r for r in roots.tolist()}
+            for a, b in zip(i[once], j[once], strict=True):
+                x, y = int(roots[a]), int(roots[b])
+                while parent[x] != x:
+                    x = parent[x]
+                while parent[y] != y:
+                    y = parent[y]
+                if x != y:
+                    parent[max(x, y)] = min(x, y)
+                    found.append((ids[a], ids[b], roots[a], roots[b]))
+        return pd.DataFrame(found, columns=["a", "b", "root_a", "root_b"], dtype="int64")
+
+    return run
+
+
+def _tiles(bands: DataFrame, tile_rows: int) -> DataFrame:
+    """(id, root, tile): bands cut into parts, of which each two meet in a tile."""
+    sizes = bands.groupBy("band").agg(F.ceil(F.count("*") * 2 / tile_rows).cast("int").alias("parts"))
+    dealt = bands.join(sizes, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    meets = F.explode(F.transform(others, lambda p: F.struct(F.least(p, "part"), F.greatest(p, "part"))))
+    return dealt.withColumn("meets", meets).select("id", "root", F.xxhash64("band", "meets").alias("tile"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id`` (smallest id of the
     class), ``class_size`` and ``links`` (pairs that confirm the document).
 
     Ids are whole numbers.  Texts without words, and null, are alone.  Texts with
-    equal shingles are one node; further copies cost no comparison.  In a band
-    that several texts share, all are compared with the first; texts of other
-    classes then with the next ones, twice as many each time, until every pair
-    in it is either compared or in one class.
+    equal shingles are one node; further copies cost no comparison.  Every two
+    texts that share a band are either compared or in one class already.
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -165,32 +225,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = staged(rows.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "id long, keys array<int>")
                   .dropDuplicates(["id"]), "shingles")
     side = lambda n: sets.select(F.col("id").alias(n), F.col("keys").alias(f"keys_{n}"))
-    links, roots, leaders, scouting = None, None, 1, True
-    while True:
-        classed = open_bands.withColumn("root", F.col("id")) if roots is None else open_bands.join(
-            roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        mixed_bands = classed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("band")
-        placed = classed.join(mixed_bands, "band").withColumn(
-            "place", F.row_number().over(Window.partitionBy("band").orderBy("id")))
-        placed = staged(placed, "bands")
-        heads = placed.where(F.col("place") <= leaders).select(
-            "band", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = placed.join(heads, "band").where("place > place_a and root != root_a").select("a", F.col("id").alias("b"))
-        # Texts of one large class have many leaders in common bands.  At first
-        # each is compared with one of them, which mostly settles the others.
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if scouting else pairs.distinct()
-        both = F.size(F.array_intersect("keys_a", "keys_b"))
-        passed = staged(pairs.join(side("a"), "a").join(side("b"), "b")
-                        .where(both >= similarity * (F.size("keys_a") + F.size("keys_b") - both)).select("a", "b"), "links")
-        links = passed if links is None else links.unionByName(passed)
-        roots = components(links)
-        if scouting:
-            scouting = False
-            continue
-        open_bands = placed.where(F.col("place") > leaders).select("band", "id")
-        if open_bands.isEmpty():
-            break
-        leaders *= 2
+    heads = open_bands.groupBy("band").agg(F.min("id").alias("a"))
+    pairs = open_bands.join(heads, "band").where("id != a").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
+    both = F.size(F.array_intersect("keys_a", "keys_b"))
+    passed = staged(pairs.join(side("a"), "a").join(side("b"), "b")
+                    .where(both >= similarity * (F.size("keys_a") + F.size("keys_b") - both)).select("a", "b"), "links")
+    roots = components(passed)
+    classed = staged(open_bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root")), "bands")
+    undecided = classed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("band")
+    tiles = staged(_tiles(classed.join(undecided, "band"), TILE_ROWS), "tiles")
+    calls = max(1, math.ceil(tiles.count() / CALL_ROWS))
+    joined = staged(tiles.join(sets, "id").groupBy(F.pmod("tile", F.lit(calls))).applyInPandas(
+        _joining_links(similarity), "a long, b long, root_a long, root_b long"), "links")
+    # Only the classes' roots are connected further.
+    last = components(joined.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
+        F.col("id").alias("root"), F.col("root").alias("last"))
+    nodes = roots.unionByName(joined.select(F.explode(F.array("root_a", "root_b")).alias("id")).withColumn("root", F.col("id")))
+    roots = nodes.distinct().join(last, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    links = passed.unionByName(joined.select("a", "b")).distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     classes = copies.join(roots.withColumnRenamed("id", "node"), "node", "left").join(ends, "node", "left")
     classes = classes.select("id", F.coalesce("root", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
