@@ -283,6 +283,24 @@ def test_decoding_gives_the_text_back(spark, texts, vocabulary, chunk):
     assert {i: r.text for i, r in got.items()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_giant_texts_get_the_ids_of_short_ones(spark, texts, vocabulary):
+    docs = table(spark, [*texts, *(invented(i, 300) for i in range(40)), "aaa aa\n\n  aaaa " * 30])
+    short = docs.where("text is null or not text rlike '[^ \n]{64}'")
+    ids = lambda chunk: {i: r.ids for i, r in collected(pieces.encode(short, vocabulary, chunk)).items()}
+    assert ids(64) == ids(1 << 15)
+
+
+def test_pieces_are_about_as_many_as_the_library_makes(vocabulary):
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_vocabulary())
+    cutter = pieces.Cutter(vocabulary)
+    count = lambda text: len(cutter.encode(" " + text)) // 4
+    assert [count(w) for w in ("administration", "information", "the", "national government")] == [1, 1, 1, 2]
+    prose = ("The committee has published its yearly report on the drinking water of the northern towns. Most samples "
+             "were clean, although two wells near the old harbour will be closed until repairs are finished.")
+    assert abs(count(prose) / len(model.encode(prose)) - 1) <= 0.05
+
+
 def test_chunks_score_as_much_as_the_whole(vocabulary):
     cutter, rng = pieces.Cutter(vocabulary), random.Random(1)
     score = {i: s for i, s in vocabulary["pieces"].values()}

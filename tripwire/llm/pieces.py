@@ -28,16 +28,25 @@ from tripwire.llm.texts import Memo, slices, small_batches, staged, strings
 #: Characters in a chunk; longer texts are split.
 CHUNK = 1 << 16
 
+#: What one piece costs beside its rank, in a vocabulary that only ranks its pieces.
+PIECE_COST = 1 << 22
+
 
 def read_vocabulary(path: str) -> dict:
     """Pieces, ids and scores of a SentencePiece model file with byte pieces.
-    Spaces stand for the model's space marks."""
+    Spaces stand for the model's space marks.
+
+    Scores that are log-probabilities are kept.  Those of a model made by merging
+    are whole numbers, the ranks of the merges, and do not add up to anything; there
+    the best cut has the fewest pieces and, of equals, those merged first."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.vocab_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    pieces = {model.id_to_piece(i).replace("▁", " "): (i, model.get_score(i)) for i in plain}
+    ranked = all(model.get_score(i) == int(model.get_score(i)) for i in plain)
+    cost = PIECE_COST if ranked else 0
+    pieces = {model.id_to_piece(i).replace("▁", " "): (i, model.get_score(i) - cost) for i in plain}
     return {"pieces": pieces, "bytes": {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}}
 
 
@@ -151,6 +160,26 @@ class Cutter:
                 + self.trace(full[last:], 0, size - last, size - last + leave)[1])
 
 
+def shared_cutter(shared) -> Cutter:
+    """The cutter of a broadcast vocabulary.  It stays with the vocabulary, so that a
+    worker's next task knows the words of the last one."""
+    vocabulary = shared.value
+    if "cutter" not in vocabulary:
+        vocabulary["cutter"] = Cutter(vocabulary)
+    return vocabulary["cutter"]
+
+
+def chunks_of(text: str, chunk: int, words: re.Pattern) -> list[tuple[int, int]]:
+    """Where to cut a giant text: at the last start of a word within each chunk, or
+    after a whole chunk inside a longer word."""
+    borders, at = [0], 0
+    while len(text) - at > chunk:
+        starts = [m.start() for m in words.finditer(text, at, at + chunk + 1)]
+        at = starts[-1] if starts[-1] > at else at + chunk
+        borders.append(at)
+    return list(zip(borders, [*borders[1:], len(text)]))
+
+
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The matrix of two neighbouring chunks from those of each."""
     return (a[:, :, None] + b[None]).max(1)
@@ -186,7 +215,7 @@ def encode(docs: DataFrame, vocabulary: dict, chunk: int = CHUNK) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches):
-        cutter = Cutter(shared.value)
+        cutter = shared_cutter(shared)
         for batch in slices(batches):
             ids = [cutter.encode(" " + t) if t else b"" for t in strings(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids)], names=["doc_id", "ids"])
@@ -195,14 +224,14 @@ def encode(docs: DataFrame, vocabulary: dict, chunk: int = CHUNK) -> DataFrame:
     giant = rows.where(F.length("text") > chunk)
 
     def split(batches):
-        reach = max(map(len, shared.value["pieces"]))
+        cutter = shared_cutter(shared)
         for batch in slices(batches):
             for doc, text in zip(batch.column("doc_id"), strings(batch), strict=True):
                 text, row = " " + text, uuid.uuid4().hex
-                for part, i in enumerate(range(0, len(text), chunk)):
+                for part, (i, end) in enumerate(chunks_of(text, chunk, cutter.words)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([doc.as_py()], batch.column("doc_id").type), pa.array([row]), pa.array([part], pa.int32()),
-                         pa.array([text[i:i + chunk]]), pa.array([text[i + chunk:i + chunk + reach]])],
+                         pa.array([text[i:end]]), pa.array([text[end:end + cutter.reach]])],
                         names=["doc_id", "row", "part", "text", "ahead"])
 
     # Written once, so that the names of the rows stay what they are.
@@ -210,7 +239,7 @@ def encode(docs: DataFrame, vocabulary: dict, chunk: int = CHUNK) -> DataFrame:
     dealt = chunks.repartition(F.xxhash64("row", "part"))
 
     def transfers(batches):
-        cutter = Cutter(shared.value)
+        cutter = shared_cutter(shared)
         for batch in batches:
             out = [cutter.transfer(t, a).tobytes() for t, a in zip(strings(batch), strings(batch, "ahead"), strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -224,7 +253,7 @@ def encode(docs: DataFrame, vocabulary: dict, chunk: int = CHUNK) -> DataFrame:
                              "enter": [a for a, _ in ways], "leave": [b for _, b in ways]})
 
     def traces(batches):
-        cutter = Cutter(shared.value)
+        cutter = shared_cutter(shared)
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("text", "ahead", "enter", "leave")]
             ids = [cutter.chunk(*c) for c in zip(*columns, strict=True)]
@@ -246,7 +275,10 @@ def decode(encoded: DataFrame, vocabulary: dict) -> DataFrame:
         table = {i: p.encode() for p, (i, _) in shared.value["pieces"].items()}
         table |= {i: bytes([b]) for b, i in shared.value["bytes"].items()}
         for batch in batches:
-            texts = [b"".join([table[i] for i in ids])[1:].decode() for ids in batch.column("ids").to_pylist()]
+            lists = batch.column("ids")
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+            parts = list(map(table.__getitem__, lists.flatten().to_numpy().tolist()))
+            texts = [b"".join(parts[a:b])[1:].decode() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
