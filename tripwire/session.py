@@ -10,11 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def working_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def kept_dir(spark: SparkSession, name: str) -> str:
+    """A folder of that name under the cluster's shared checkpoint folder: the same
+    one on every call, for what later runs build on.
 
-    Jobs that cut lineage, stage streams or keep state write there.  The
-    folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
+    The checkpoint folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     folder).  Only a session that names none, such as a local run, gets a
     temporary folder of its own.
     """
@@ -27,8 +27,13 @@ def working_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = os.path.join(base, "tripwire", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return os.path.join(base, "tripwire", name)
+
+
+def working_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder beside those of :func:`kept_dir`.  Jobs that cut lineage, stage
+    streams or keep state write there."""
+    return kept_dir(spark, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
