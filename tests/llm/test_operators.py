@@ -260,6 +260,20 @@ def test_secrets_are_found_in_place(spark, tmp_path):
                      ("assign", "API_KEY='xy.z/12+"), ("assign", "secret=" + "b1" * 12), ("hex", "b1" * 12)]
 
 
+def test_second_run_scans_no_text_again(spark, texts, tmp_path):
+    from tripwire.llm import queries
+    table(spark, [*texts, SECRET]).write.parquet(f"{tmp_path}/documents.parquet")
+    ledger = str(tmp_path / "ledger")
+    first = sorted(queries.secret_findings(spark, str(tmp_path), ledger).collect())
+    known = spark.read.parquet(ledger).count()
+    assert sorted(queries.secret_findings(spark, str(tmp_path), ledger).collect()) == first
+    assert spark.read.parquet(ledger).count() == known == len({t or "" for t in [*texts, SECRET]})
+    row = first[-1]
+    assert (row.doc_id, row.n_assign, row.n_access, row.n_hex) == (len(texts), 3, 1, 2)
+    base = ",".join(f"{secrets.KINDS[k]}:{s}:{e}" for s, k, e in secrets.find_secrets(SECRET))
+    assert row.spans == base and row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
 def test_ledger_scans_each_blob_once(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     docs = table(spark, [SECRET, "clean", None, SECRET])

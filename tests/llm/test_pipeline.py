@@ -18,6 +18,15 @@ def test_stages_on_odd_rows(spark, texts):
     assert pipeline.mix_sources(spark, near, "").columns == docs.columns
 
 
+def test_columns_with_the_names_of_temporary_ones(spark):
+    clash = ["_id", "_sha", "_kept", "kept", "_source", "_position", "__id", "class_id", "size"]
+    docs = spark.createDataFrame([(i, invented(i // 2), "a", *["x"] * len(clash)) for i in range(6)],
+                                 ", ".join(["doc_id long", "text string", "source string", *(f"{c} string" for c in clash)]))
+    for stage, rows in ((pipeline.drop_copies, 3), (pipeline.drop_near_copies, 3), (pipeline.mix_sources, 6)):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() == rows
+
+
 def test_without_labels_no_document_is_toxic(spark, texts, tmp_path):
     docs = spark.createDataFrame([(i, t, "a", "x", None) for i, t in enumerate(texts)], DOCS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")

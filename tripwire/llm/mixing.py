@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwire.llm.texts import spare
+
 #: Each source's rows are dealt to this many parts to add up sizes in parallel.
 PARTS = 4096
 
@@ -119,7 +121,8 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that a plan takes, one row per copy, range-sorted by
     training position.  Rows that share doc_id and source, or have no doc_id and
     share the source, follow one of their plans."""
+    key, source, position = (spare(docs, c) for c in ("_id", "_source", "_position"))
     copies = plan.dropDuplicates(["doc_id", "source"]).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.explode("positions").alias("_position"))
-    rows = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")))
-    return rows.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").select(*docs.columns)
+        F.col("doc_id").alias(key), F.col("source").alias(source), F.explode("positions").alias(position))
+    rows = docs.join(copies, docs["doc_id"].eqNullSafe(F.col(key)) & docs["source"].eqNullSafe(F.col(source)))
+    return rows.repartitionByRange(position, key).sortWithinPartitions(position, key).select(*docs.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwire.llm import (exact_dedup, lm, mixing, neardup, pieces, quality, repeats, secrets, topk, toxicity, training,
                           urls)
-from tripwire.session import working_dir
+from tripwire.session import kept_dir
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,9 +76,11 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every document: how many of each kind, and where."""
-    found = secrets.scan(documents(spark, base_dir), working_dir(spark, "secrets"))
+def secret_findings(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where.  Texts that an
+    earlier run has entered in the ledger are not scanned again; by default it lies
+    in the session's shared folder."""
+    found = secrets.scan(documents(spark, base_dir), ledger or kept_dir(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long")
     base = F.filter("found", lambda f: f["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
