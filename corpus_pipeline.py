@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import exact_dedup, mixing, neardup, pieces, queries, toxicity
-from tripwire.llm.texts import staged
+from tripwire.llm.texts import spare, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,21 +25,22 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     repeat id and text.  Rows without an id stay."""
     groups = exact_dedup.exact_groups(docs)
     again = groups.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+    key, hashed, stays = (spare(docs, c) for c in ("_id", "_sha", "_kept"))
     again = again.where("doc_id is not null and (n > 1 or not kept)").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "kept")
+        F.col("doc_id").alias(key), F.col("text_sha256").alias(hashed), F.col("kept").alias(stays))
     sha = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    same = (docs["doc_id"] == F.col("_id")) & (sha == F.col("_sha"))
+    same = (docs["doc_id"] == F.col(key)) & (sha == F.col(hashed))
     rest = docs.join(again, same, "left_anti")
     # Rows that repeat an id and a text of which one is to stay.
-    once = docs.join(again.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(again.where(F.col(stays)), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return rest.unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every class of near-duplicates."""
-    classes = neardup.near_duplicates(docs)
-    dropped = classes.where("class_id < doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_id"), "left_anti")
+    classes, key = neardup.near_duplicates(docs), spare(docs, "_id")
+    dropped = classes.where("class_id < doc_id").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(dropped, docs["doc_id"] == F.col(key), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
