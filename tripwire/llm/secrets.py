@@ -59,7 +59,9 @@ def scan_unseen(texts: DataFrame, ledger: DataFrame | None = None, text_col: str
     """Findings (address, rules, found) of the texts that the ledger lacks
     under the present rules, to be appended to it."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    blobs = texts.select(text.alias("text")).distinct().select(F.sha2("text", 256).alias("address"), "text")
+    # Grouped by address, texts are where the ledger's entries go, and move once.
+    blobs = texts.select(F.sha2(text, 256).alias("address"), text.alias("text")).groupBy("address").agg(
+        F.first("text").alias("text"))
     if ledger is not None:
         seen = ledger.where(F.col("rules") == RULES).select("address").distinct()
         blobs = blobs.join(seen, "address", "left_anti")
