@@ -54,6 +54,25 @@ def test_exact_groups_equal_a_dictionary(spark, texts):
         assert got[i].text_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 
+def test_directory_decides_where_texts_are_compared(spark, texts, monkeypatch):
+    """Texts of a bucket that the directory does not name are not found, and a key
+    range with two owners is found in both."""
+    right = exact_dedup.directory
+
+    def without_first(keys, bucket_keys):
+        slots, depth = right(keys, bucket_keys)
+        return slots.where(slots["bucket"] > slots.agg({"bucket": "min"}).first()[0]), depth
+
+    def owned_twice(keys, bucket_keys):
+        slots, depth = right(keys, bucket_keys)
+        return slots.unionByName(slots.withColumn("bucket", slots["bucket"] + 1_000_000)), depth
+
+    monkeypatch.setattr(exact_dedup, "directory", without_first)
+    assert exact_dedup.exact_groups(table(spark, texts), bucket_keys=4).count() < len(texts)
+    monkeypatch.setattr(exact_dedup, "directory", owned_twice)
+    assert exact_dedup.exact_groups(table(spark, texts), bucket_keys=4).count() == 2 * len(texts)
+
+
 def test_directory_splits_overfull_buckets_only(spark):
     keys = spark.range(1000).selectExpr("xxhash64(id) as key")
     slots, depth = exact_dedup.directory(keys, 50)
