@@ -68,3 +68,23 @@ def group_prefix_max(df: DataFrame, groups, order: str, value: str, out: str,
               .rangeBetween(Window.unboundedPreceding, upper))
     return (joined.withColumn(out, F.greatest(F.col("_pbefore"), F.max(value).over(inside)))
             .drop("_pblk", "_pbefore"))
+
+
+def latest_before(df: DataFrame, groups, order, value: str, out: str, block_width: int = 6 * 3600 * 1000) -> DataFrame:
+    """Add ``out`` = the non-null ``value`` of the nearest earlier row of the same
+    ``groups``, where rows follow each other by the columns ``order``; NULL when there
+    is none.  ``value`` is a struct that begins with the columns of ``order``.
+
+    A busy group is cut into blocks of ``block_width`` of the first column, as in
+    :func:`group_prefix_max`."""
+    groups = list(groups)
+    blocked = df.withColumn("_blk", F.floor(F.col(order[0]) / F.lit(block_width)).cast("bigint"))
+    prior = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocked.groupBy(*groups, "_blk").agg(F.max(value).alias("_last")).select(
+        *(F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)), F.col("_blk").alias("_b"), F.max("_last").over(prior).alias("_earlier"))
+    same = blocked["_blk"] == prefix["_b"]
+    for i, g in enumerate(groups):
+        same = same & blocked[g].eqNullSafe(prefix[f"_g{i}"])
+    inside = Window.partitionBy(*groups, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = blocked.join(prefix, same, "left").withColumn(out, F.coalesce(F.max(value).over(inside), F.col("_earlier")))
+    return joined.drop("_blk", "_b", "_earlier", *(f"_g{i}" for i in range(len(groups))))
