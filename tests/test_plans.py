@@ -57,3 +57,16 @@ def test_alerts_are_read_once_for_all_rules(spark, data_dir, monkeypatch, mode):
              Rule(2, 1, "src_ip", "severity >= 2", 3, "event_ms", (Measure("n", "count", "1"),))]
     result = engine.evaluate(alerts(spark, os.path.join(data_dir, "sf0.001")), rules, mode, hot_rows=50)
     assert sum(p.count("alert_log.parquet") for p in [*stored, _plan(result)]) == 1
+
+
+def test_rules_are_tested_before_their_matches_are_exploded(spark):
+    alerts = spark.createDataFrame([(1, 10, "a", 7), (2, 20, None, 8), (3, None, "b", 1)],
+                                   "arrival_seq long, event_ms long, src_ip string, dst_port int")
+    rules = [Rule(1, 5, "src_ip", "dst_port >= 7"), Rule(2, 6, "dst_port", "dst_port <> 8", 3, "event_ms")]
+    found = fanout(alerts, rules, keep=["arrival_seq"])
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        (1, 1, 5, "a", None, False, None), (1, 2, 6, "7", 10, True, 180000),
+        (2, 1, 5, None, None, False, None), (3, 2, 6, "1", None, True, 180000)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    exploded = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert len(exploded) == 1 and "CASE WHEN" not in exploded[0]
