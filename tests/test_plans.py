@@ -59,6 +59,32 @@ def test_alerts_are_read_once_for_all_rules(spark, data_dir, monkeypatch, mode):
     assert sum(p.count("alert_log.parquet") for p in [*stored, _plan(result)]) == 1
 
 
+def test_alerts_are_stored_once_however_many_rules_match(spark, monkeypatch):
+    frame = spark.createDataFrame([(i, i * 1000, f"k{i % 2}", "text", i) for i in range(20)],
+                                  "arrival_seq long, event_ms long, src_ip string, url string, severity int")
+    frame = frame.withColumn("recv_ts", F.timestamp_millis("event_ms"))
+    stored = {}
+    real = engine.staged
+
+    def noted(df, purpose):
+        stored[purpose] = real(df, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(engine, "staged", noted)
+    rules = [*(Rule(i, 1, "src_ip", "severity >= 0") for i in range(1, 6)),
+             Rule(6, 1, "src_ip", "severity >= 0", 3, "event_ms", (Measure("top", "max", "severity"),)),
+             Rule(7, 1, "src_ip", "severity >= 0", 3, "event_ms", (Measure("last", "last", "url"),))]
+    found = engine.evaluate(frame, rules).collect()
+    assert stored["matches"].count() == 20
+    assert len(found) == 5 * 20 + 4
+    assert {r["data"] for r in found if r["rule_id"] >= 6} == {'{"top":18}', '{"top":19}', '{"last":"text"}'}
+    texts = {r["data"] for r in found if r["rule_id"] < 6}
+    assert len(texts) == 20 and '{"arrival_seq":3,"event_ms":3000,"src_ip":"k1","url":"text","severity":3}' in texts
+    # A match carries no text that its own rule does not read.
+    carried = engine.windowed_matches(frame, rules).select("rule_id", "url").distinct().collect()
+    assert sorted(map(tuple, carried)) == [(6, None), (7, "text")]
+
+
 def test_rules_are_tested_before_their_matches_are_exploded(spark):
     alerts = spark.createDataFrame([(1, 10, "a", 7), (2, 20, None, 8), (3, None, "b", 1)],
                                    "arrival_seq long, event_ms long, src_ip string, dst_port int")
