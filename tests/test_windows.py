@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwire import engine
 from tripwire.jobs.common import alerts
-from tripwire.operators.anchored import assign_windows, hot_groups
+from tripwire.operators.anchored import assign_windows, gap_segments, hot_groups
 from tripwire.operators.blocks import leaving_windows
 from tripwire.plans.rulelog import Measure, Rule
 from tripwire.streaming.incremental import IncrementalDetector
@@ -121,6 +121,16 @@ def test_scan_hands_python_only_what_decides_windows(spark):
     assert calls and all("length_ms" in line and "url" not in line for line in calls)
 
 
+def test_counted_runs_equal_the_runs_of_matches(spark):
+    rnd = random.Random(3)
+    df = spark.createDataFrame([(rnd.choice([1, 2]), rnd.choice(["a", "b", None]), rnd.randint(0, 300000)) for _ in range(400)],
+                               "rule_id INT, key STRING, t BIGINT")
+    each = gap_segments(df, "2000 * rule_id").groupBy("rule_id", "key", "_seg").count()
+    counted = gap_segments(df, "2000 * rule_id", counted=True)
+    assert counted.count() > 6
+    assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in each.collect()}
+
+
 def _arrival_model(rows, length, delay=3501):
     """Reference: arrival order, shared watermark, thresholds per opener."""
     out, top, open_ = {}, None, {}
