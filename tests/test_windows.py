@@ -13,6 +13,7 @@ from tripwire.jobs.common import alerts
 from tripwire.operators.anchored import assign_windows, gap_segments, hot_groups
 from tripwire.operators.blocks import leaving_windows
 from tripwire.plans.rulelog import Measure, Rule
+from tripwire.sources import tables
 from tripwire.streaming.incremental import IncrementalDetector
 
 T0 = 1704067200000
@@ -131,6 +132,14 @@ def test_counted_runs_equal_the_runs_of_matches(spark):
     assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in each.collect()}
 
 
+def test_spread_tables_get_more_partitions_as_they_grow(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000)  # 8,000 bytes
+    assert tables.spread(rows).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(tables, "SPREAD_BYTES", 1000 // cores)
+    assert tables.spread(rows).rdd.getNumPartitions() >= 8 * cores
+
+
 def _arrival_model(rows, length, delay=3501):
     """Reference: arrival order, shared watermark, thresholds per opener."""
     out, top, open_ = {}, None, {}
