@@ -168,6 +168,17 @@ def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch, tile_rows):
     assert all(r.class_size == sizes.count(r.class_id) for r in got.values())
 
 
+def test_links_grow_with_a_group_and_not_with_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "TILE_ROWS", 8)
+    alike, other = 300, 5
+    bands = spark.range(alike + other).selectExpr("1L as band", "id")
+    sets = spark.range(alike + other).selectExpr(
+        "id", f"if(id < {alike}, array(1, 2, 3), array(int(id), int(id) + 1000)) as keys")
+    roots, links = neardup._connected(bands, sets, spark.createDataFrame([], "a long, b long"), 0.8)
+    assert {(r.id, r.root) for r in roots.collect()} == {(i, 0) for i in range(alike)}
+    assert alike - 1 <= links.count() < 2 * alike
+
+
 def test_shared_keys_are_counted_in_pieces(monkeypatch):
     monkeypatch.setattr(neardup, "COLUMNS", 7)
     draw = np.random.default_rng(3)

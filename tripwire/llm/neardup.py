@@ -194,13 +194,56 @@ def _joining_links(similarity: float):
     return run
 
 
-def _tiles(bands: DataFrame, tile_rows: int) -> DataFrame:
-    """(id, root, tile): bands cut into parts, of which each two meet in a tile."""
-    sizes = bands.groupBy("band").agg(F.ceil(F.count("*") * 2 / tile_rows).cast("int").alias("parts"))
-    dealt = bands.join(sizes, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    meets = F.explode(F.transform(others, lambda p: F.struct(F.least(p, "part"), F.greatest(p, "part"))))
-    return dealt.withColumn("meets", meets).select("id", "root", F.xxhash64("band", "meets").alias("tile"))
+def _near_tiles(bands: DataFrame, turn: int) -> DataFrame:
+    """(id, root, tile): bands (band, id, root, n) dealt to tiles, in another way each turn."""
+    tile = F.pmod(F.xxhash64("band", "id", F.lit(turn)), F.ceil(F.col("n") / TILE_ROWS))
+    return bands.select("id", "root", F.xxhash64("band", tile).alias("tile"))
+
+
+def _far_tiles(bands: DataFrame) -> DataFrame:
+    """(id, root, tile): tiles in which all documents of a band meet, except for those of
+    its largest class, which do not meet each other."""
+    classes = bands.groupBy("band", "root").agg(F.count("*").alias("size"))
+    parts = lambda size: F.ceil(size * 2 / TILE_ROWS).cast("int")
+    classes = classes.groupBy("band").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"), parts(F.max("size")).alias("main_parts"),
+        parts(F.sum("size") - F.max("size")).alias("parts"))
+    dealt = bands.join(classes, "band").withColumn("inside", F.col("root") == F.col("main"))
+    place = F.pmod(F.xxhash64("id"), F.when(F.col("inside"), F.col("main_parts")).otherwise(F.col("parts")))
+    dealt = dealt.withColumn("part", F.when(F.col("inside"), F.col("parts")).otherwise(0) + place)
+    last = F.col("parts") + F.when(F.col("inside"), 0).otherwise(F.col("main_parts")) - 1
+    meets = F.explode(F.filter(F.sequence(F.lit(0), last), lambda p: p != F.col("part"))).alias("other")
+    return dealt.select("*", meets).select(
+        "id", "root", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("tile"))
+
+
+def _connected(bands: DataFrame, sets: DataFrame, links: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compare the documents of ``bands`` (band, id) that ``links`` (a, b) leaves in
+    several classes.  Returns the classes (id, root) and all links.
+
+    In a large band each document first meets those of two tiles.  One that is like many
+    others is in their class after that, and only the rest of the band meets all of it:
+    neither the rows of the tiles nor the links grow with the square of a class."""
+    roots = components(links)
+    bands = staged(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")), "band"), "bands")
+    for turn in range(3):
+        classed = staged(bands.where(F.col("n") > (TILE_ROWS if turn else 1)).join(roots, "id", "left").select(
+            *bands.columns, F.coalesce("root", "id").alias("root")), "bands")
+        undecided = classed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
+        classed = classed.join(undecided.select("band"), "band")
+        tiles = staged(_near_tiles(classed, turn) if turn < 2 else _far_tiles(classed), "tiles")
+        calls = math.ceil(tiles.count() / CALL_ROWS)
+        if not calls:
+            break
+        found = staged(tiles.join(sets, "id").groupBy(F.pmod("tile", F.lit(calls))).applyInPandas(
+            _joining_links(similarity), "a long, b long, root_a long, root_b long"), "links")
+        links = links.unionByName(found.select("a", "b"))
+        # Only the classes' roots are connected further.
+        last = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
+            F.col("id").alias("root"), F.col("root").alias("last"))
+        nodes = roots.unionByName(last.select(F.col("root").alias("id"), "root")).distinct()
+        roots = staged(nodes.join(last, "root", "left").select("id", F.coalesce("last", "root").alias("root")), "roots")
+    return roots, links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -230,19 +273,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     both = F.size(F.array_intersect("keys_a", "keys_b"))
     passed = staged(pairs.join(side("a"), "a").join(side("b"), "b")
                     .where(both >= similarity * (F.size("keys_a") + F.size("keys_b") - both)).select("a", "b"), "links")
-    roots = components(passed)
-    classed = staged(open_bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root")), "bands")
-    undecided = classed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("band")
-    tiles = staged(_tiles(classed.join(undecided, "band"), TILE_ROWS), "tiles")
-    calls = max(1, math.ceil(tiles.count() / CALL_ROWS))
-    joined = staged(tiles.join(sets, "id").groupBy(F.pmod("tile", F.lit(calls))).applyInPandas(
-        _joining_links(similarity), "a long, b long, root_a long, root_b long"), "links")
-    # Only the classes' roots are connected further.
-    last = components(joined.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
-        F.col("id").alias("root"), F.col("root").alias("last"))
-    nodes = roots.unionByName(joined.select(F.explode(F.array("root_a", "root_b")).alias("id")).withColumn("root", F.col("id")))
-    roots = nodes.distinct().join(last, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
-    links = passed.unionByName(joined.select("a", "b")).distinct()
+    roots, links = _connected(open_bands, sets, passed, similarity)
+    links = links.distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     classes = copies.join(roots.withColumnRenamed("id", "node"), "node", "left").join(ends, "node", "left")
     classes = classes.select("id", F.coalesce("root", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
